@@ -5,7 +5,7 @@ rs AS (
   SELECT SEX, _AGEG5YR, _IMPRACE, count(*) AS n
   FROM r
   WHERE SEX IS NOT NULL AND _AGEG5YR IS NOT NULL AND _IMPRACE IS NOT NULL
-    AND NOT isnan(SEX) AND NOT isnan(_AGEG5YR) AND NOT isnan(_IMPRACE)
+    AND NOT (NOT isfinite(SEX) AND NOT isinf(SEX)) AND NOT (NOT isfinite(_AGEG5YR) AND NOT isinf(_AGEG5YR)) AND NOT (NOT isfinite(_IMPRACE) AND NOT isinf(_IMPRACE))
   GROUP BY ALL),
 hs AS (
   SELECT CAST(SEX AS DOUBLE) AS SEX, CAST(CASE WHEN AGE_P IS NULL THEN NULL WHEN AGE_P >= 80 THEN 13
