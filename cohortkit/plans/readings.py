@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.missing import text_group
 from cohortkit.operators.dedup import latest_readings, reading_keys
 from cohortkit.operators.histogram import histogram
+from cohortkit.operators.merge import current_readings, merge_readings
 from cohortkit.operators.profile import (
     completeness as completeness_of,
     missing_by_key,
@@ -81,6 +82,24 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_readings(spark, data_dir, os.path.join(run_folder(spark, "readings_ingest"), "readings"))
 
 
+UPSERT_CUTOFF = "2016-07-01 00:00:00"
+
+
+def upsert_readings(spark: SparkSession, data_dir: str, target: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Build a readings table from rows that arrived before ``cutoff`` (UTC), then
+    merge the rows that arrived later; return the table's current content."""
+    raw = read_readings(spark, data_dir)
+    t = F.to_timestamp(F.lit(cutoff))
+    merge_readings(raw.where(F.col("ingested_at") < t), target)
+    merge_readings(raw.where(F.col("ingested_at") >= t), target)
+    return current_readings(spark, target)
+
+
+def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings loaded before 2016-07-01, then merged with everything after."""
+    return upsert_readings(spark, data_dir, os.path.join(run_folder(spark, "readings_upsert"), "readings"))
+
+
 def low_battery_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject, readings without location on low battery (subjects with any)."""
     clean = readings(spark, data_dir)
