@@ -49,17 +49,22 @@ def is_integral(c: str) -> Column:
     return ~F.isnan(col) & (col == F.floor(col))
 
 
-INTERVIEW_CHECKS = [
-    Check("SEX not 1 or 2", in_codes("SEX", [1, 2])),
-    Check("HISPAN_I not in 0-12", F.col("HISPAN_I").between(0, 12)),
-    Check("MRACBPI2 not a race code", in_codes("MRACBPI2", [1, 2, 3, 6, 7, 12, 16, 17])),
-    Check("AGE_P not in 0-85", F.col("AGE_P").between(0, 85)),
-    Check("DIBEV1 not an answer code", in_codes("DIBEV1", [1, 2, 3, 7, 8, 9])),
-]
-
-RESPONSE_CHECKS = [
-    Check("SEX not 1 or 2", ~F.isnan("SEX") & F.col("SEX").isin([1.0, 2.0])),
-    Check("_AGEG5YR not an integer in 1-14", is_integral("_AGEG5YR") & F.col("_AGEG5YR").between(1, 14)),
-    Check("_IMPRACE not an integer in 1-6", is_integral("_IMPRACE") & F.col("_IMPRACE").between(1, 6)),
-    Check("_LLCPWT not positive", ~F.isnan("_LLCPWT") & (F.col("_LLCPWT") > 0)),
-]
+def interview_checks() -> list[Check]:
+    """Validity checks of an interview record, in reporting order."""
+    return [
+        Check("SEX not 1 or 2", in_codes("SEX", [1, 2])),
+        Check("HISPAN_I not in 0-12", F.col("HISPAN_I").between(0, 12)),
+        Check("MRACBPI2 not a race code", in_codes("MRACBPI2", [1, 2, 3, 6, 7, 12, 16, 17])),
+        Check("AGE_P not in 0-85", F.col("AGE_P").between(0, 85)),
+        Check("DIBEV1 not an answer code", in_codes("DIBEV1", [1, 2, 3, 7, 8, 9])),
+    ]
+
+
+def response_checks() -> list[Check]:
+    """Validity checks of a response record, in reporting order."""
+    return [
+        Check("SEX not 1 or 2", ~F.isnan("SEX") & F.col("SEX").isin([1.0, 2.0])),
+        Check("_AGEG5YR not an integer in 1-14", is_integral("_AGEG5YR") & F.col("_AGEG5YR").between(1, 14)),
+        Check("_IMPRACE not an integer in 1-6", is_integral("_IMPRACE") & F.col("_IMPRACE").between(1, 6)),
+        Check("_LLCPWT not positive", ~F.isnan("_LLCPWT") & (F.col("_LLCPWT") > 0)),
+    ]

@@ -29,7 +29,7 @@ from cohortkit.operators.linkage import (
     response_strata,
 )
 from cohortkit.operators.linkage import stratum_counts as count_strata
-from cohortkit.operators.quality import INTERVIEW_CHECKS, RESPONSE_CHECKS, split_valid
+from cohortkit.operators.quality import interview_checks, response_checks, split_valid
 from cohortkit.session import run_folder
 from cohortkit.sources.schemas import INTERVIEW_SCHEMA, RESPONSE_SCHEMA
 from cohortkit.sources.sinks import write_sample, write_table
@@ -269,7 +269,7 @@ def interviews_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, _ = ingest(
         read_interviews(spark, data_dir),
         "interview_id",
-        INTERVIEW_CHECKS,
+        interview_checks(),
         os.path.join(base, "valid"),
         os.path.join(base, "quarantine"),
     )
@@ -282,7 +282,7 @@ def responses_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, _ = ingest(
         read_responses(spark, data_dir),
         "response_id",
-        RESPONSE_CHECKS,
+        response_checks(),
         os.path.join(base, "valid"),
         os.path.join(base, "quarantine"),
     )

@@ -17,7 +17,6 @@ a checkpoint folder and can be stopped and restarted at any point:
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 from collections.abc import Iterator
@@ -124,13 +123,16 @@ def counted_rows(raw: DataFrame) -> DataFrame:
 
 
 def _summary_row(key, cur: pd.DataFrame) -> pd.DataFrame:
-    battery = cur["battery"].dropna()
+    battery = cur.sort_values("eventid")["battery"].dropna()
+    total = 0.0
+    for x in battery.tolist():
+        total += x
     return pd.DataFrame(
         {
             "uuid": [key[0]],
             "window_sec": [int(key[1])],
             "n_readings": [len(cur)],
-            "mean_battery": [math.fsum(battery.tolist()) / len(battery) if len(battery) else None],
+            "mean_battery": [total / len(battery) if len(battery) else None],
             "n_missing_location": [int(cur["no_fix"].sum())],
         }
     )
