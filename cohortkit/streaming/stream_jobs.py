@@ -17,6 +17,7 @@ a checkpoint folder and can be stopped and restarted at any point:
 
 from __future__ import annotations
 
+import math
 import os
 import sys
 from collections.abc import Iterator
@@ -123,10 +124,8 @@ def counted_rows(raw: DataFrame) -> DataFrame:
 
 
 def _summary_row(key, cur: pd.DataFrame) -> pd.DataFrame:
-    battery = cur.sort_values("eventid")["battery"].dropna()
-    total = 0.0
-    for x in battery.tolist():
-        total += x
+    battery = cur["battery"].dropna()
+    total = math.fsum(battery.tolist())
     return pd.DataFrame(
         {
             "uuid": [key[0]],
@@ -170,13 +169,19 @@ def hourly_summary_stream(raw_stream: DataFrame) -> DataFrame:
     return out
 
 
+def exact_mean(c: str):
+    """Mean whose sum is exact (decimal), so it does not depend on row order."""
+    total = F.sum(F.col(c).cast("decimal(38,18)"))
+    return (total / F.count(c)).cast("double")
+
+
 def hourly_summary(raw: DataFrame) -> DataFrame:
     """Batch form of the hourly summary over all rows seen (window seconds)."""
     rows = counted_rows(raw)
     latest = latest_readings(rows.select("uuid", "eventid", "battery", "no_fix", "ingested_at"))
     return latest.groupBy("uuid", (F.col("eventid") - F.pmod(F.col("eventid"), F.lit(HOUR))).alias("window_sec")).agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.avg("battery").alias("mean_battery"),
+        exact_mean("battery").alias("mean_battery"),
         F.count_if("no_fix").alias("n_missing_location"),
     )
 
