@@ -14,11 +14,17 @@ from cohortkit.functions.missing import normalize_nan
 SEGMENT_SECONDS = 86400
 
 
-def distinct_records(df: DataFrame, key: str) -> DataFrame:
+def distinct_records(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """One row per ``key``; copies of a record are identical, so any one is kept.
 
-    Planned as an aggregate with map-side partial deduplication.
+    Planned as an aggregate with map-side partial deduplication. With
+    ``partitions`` the rows are first hash-partitioned by ``key`` into exactly
+    that many partitions, which the deduplication reuses; use it when a small
+    table feeds an exploding join, so the join's output is spread over that
+    many tasks instead of the few that adaptive coalescing would leave.
     """
+    if partitions:
+        df = df.repartition(partitions, key)
     return df.dropDuplicates([key])
 
 

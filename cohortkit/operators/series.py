@@ -15,7 +15,9 @@ partition at 86,400 rows whatever the data size:
 4. The carried values are joined back on ``(uuid, _seg)`` and combined.
 
 The summary has one row per subject-day, so it is orders of magnitude smaller
-than the readings; the join back keeps the readings' partitioning.
+than the readings. Every segment has its summary row, so the join back is an
+inner join: both branches then read the same shuffle of the readings (Spark
+reuses the exchange) and the readings keep their partitioning.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ def forward_fill(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     w = _in_segment()
     inner = df.withColumns({f"_ff_{c}": F.last(F.col(c), ignorenulls=True).over(w) for c in columns})
-    summary = inner.groupBy(KEY, SEG).agg(
+    summary = df.groupBy(KEY, SEG).agg(
         *[F.max_by(F.col(c), _when_present(c)).alias(f"_last_{c}") for c in columns]
     )
     before = _before_segment()
@@ -68,7 +70,7 @@ def forward_fill(df: DataFrame, columns: list[str]) -> DataFrame:
         SEG,
         *[F.last(F.col(f"_last_{c}"), ignorenulls=True).over(before).alias(f"_prev_{c}") for c in columns],
     )
-    joined = inner.join(carry, [KEY, SEG], "left")
+    joined = inner.join(carry, [KEY, SEG], "inner")
     filled = joined.withColumns(
         {c: F.coalesce(F.col(f"_ff_{c}"), F.col(f"_prev_{c}")) for c in columns}
     )
@@ -121,7 +123,7 @@ def gap_fills(df: DataFrame, value: str) -> DataFrame:
         F.last("_first_y", ignorenulls=True).over(after).alias("_next_y"),
         F.last(F.col("_off") + F.col("_first_m"), ignorenulls=True).over(after).alias("_next_m"),
     )
-    j = a.join(carry, [KEY, SEG], "left")
+    j = a.join(carry, [KEY, SEG], "inner")
     ff = F.coalesce(F.col("_ff"), F.col("_prev_y"))
     ff_m = F.coalesce(F.col("_off") + F.col("_ffm"), F.col("_prev_m"))
     bf = F.coalesce(F.col("_bf"), F.col("_next_y"))
@@ -193,7 +195,7 @@ def sessions(df: DataFrame, max_gap: int = 600, extra: dict[str, Column] | None
     )
     s = s.withColumn("_seg_start", F.greatest("_seg_inner", "_first_start"))
     carry = s.select(KEY, SEG, "_first_start", F.max("_seg_start").over(before).alias("_carry_start"))
-    j = a.join(carry, [KEY, SEG], "left")
+    j = a.join(carry, [KEY, SEG], "inner")
     start = F.coalesce(F.col("_inner_start"), F.col("_first_start"), F.col("_carry_start"))
     aggs = [F.max(ORDER).alias("session_end"), F.count(F.lit(1)).alias("n_readings")] + [
         c.alias(name) for name, c in (extra or {}).items()
@@ -210,9 +212,9 @@ def falls_below(df: DataFrame, value: str, threshold: float) -> DataFrame:
     """
     present = df.where(F.col(value).isNotNull())
     a = present.withColumn("_prev_v", F.lag(value).over(_segment_order()))
-    summary = a.groupBy(KEY, SEG).agg(F.max_by(F.col(value), F.col(ORDER)).alias("_last_v"))
+    summary = present.groupBy(KEY, SEG).agg(F.max_by(F.col(value), F.col(ORDER)).alias("_last_v"))
     carry = summary.select(KEY, SEG, F.last("_last_v").over(_before_segment()).alias("_carry_v"))
-    j = a.join(carry, [KEY, SEG], "left")
+    j = a.join(carry, [KEY, SEG], "inner")
     before_v = F.coalesce(F.col("_prev_v"), F.col("_carry_v"))
     alert = (F.col(value) < threshold) & (before_v.isNull() | (before_v >= threshold))
     return j.where(alert).drop("_prev_v", "_carry_v")

@@ -184,8 +184,16 @@ PAIR_SCHEMA = "response_id BIGINT, interview_id BIGINT, SEX DOUBLE, _AGEG5YR DOU
 
 def write_linkage(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
     """Write every linked pair as CSV with a header (replacing ``out_path``) and
-    return the table read back from the file."""
-    responses, interviews = _surveys(spark, data_dir)
+    return the table read back from the file.
+
+    The pairs outnumber the inputs by orders of magnitude, so both sides keep
+    a fixed partition count (the session's shuffle partitions): whichever side
+    adaptive execution streams through the join, the pairs are produced and
+    written by that many tasks.
+    """
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    responses = distinct_records(read_responses(spark, data_dir), "response_id", parts)
+    interviews = distinct_records(read_interviews(spark, data_dir), "interview_id", parts)
     write_table(link_surveys(responses, interviews), out_path, fmt="csv")
     return spark.read.option("header", True).schema(PAIR_SCHEMA).csv(out_path)
 

@@ -123,37 +123,46 @@ def counted_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _summary_row(key, cur: pd.DataFrame) -> pd.DataFrame:
-    battery = cur["battery"].dropna()
-    total = math.fsum(battery.tolist())
+def _summary_row(key, battery: list, no_fix: list) -> pd.DataFrame:
+    present = [b for b in battery if b is not None]
     return pd.DataFrame(
         {
             "uuid": [key[0]],
             "window_sec": [int(key[1])],
-            "n_readings": [len(cur)],
-            "mean_battery": [total / len(battery) if len(battery) else None],
-            "n_missing_location": [int(cur["no_fix"].sum())],
+            "n_readings": [len(battery)],
+            "mean_battery": [math.fsum(present) / len(present) if present else None],
+            "n_missing_location": [sum(1 for f in no_fix if f)],
         }
     )
 
 
 def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    columns = ["eventid", "ingested", "battery", "no_fix"]
+    """Keep the latest version of each counted reading of one (subject, hour);
+    emit the hour's summary when the watermark passes its lateness limit."""
     if state.hasTimedOut:
-        stored = pd.DataFrame(dict(zip(columns, state.get)))
+        _, _, battery, no_fix = state.get
         state.remove()
-        yield _summary_row(key, stored)
+        yield _summary_row(key, list(battery), list(no_fix))
         return
-    frames = [pd.DataFrame(dict(zip(columns, state.get)))] if state.exists else []
-    frames += [b[columns] for b in batches]
-    cur = pd.concat(frames, ignore_index=True).sort_values("ingested", kind="stable")
-    cur = cur.drop_duplicates("eventid", keep="last")
+    latest: dict[int, tuple] = {}
+    if state.exists:
+        for e, i, b, f in zip(*state.get):
+            latest[e] = (i, b, f)
+    for pdf in batches:
+        cols = zip(
+            pdf["eventid"].tolist(), pdf["ingested"].tolist(), pdf["battery"].tolist(), pdf["no_fix"].tolist()
+        )
+        for e, i, b, f in cols:
+            kept = latest.get(e)
+            if kept is None or i > kept[0]:
+                latest[e] = (i, None if b is None or b != b else float(b), bool(f))
+    eids = list(latest)
     state.update(
         (
-            cur["eventid"].astype("int64").tolist(),
-            cur["ingested"].astype("int64").tolist(),
-            [None if pd.isna(x) else float(x) for x in cur["battery"]],
-            cur["no_fix"].astype(bool).tolist(),
+            eids,
+            [latest[e][0] for e in eids],
+            [latest[e][1] for e in eids],
+            [latest[e][2] for e in eids],
         )
     )
     state.setTimeoutTimestamp(int((int(key[1]) + HOUR + ALLOWED_LATENESS) * 1000))
