@@ -6,10 +6,10 @@ a checkpoint folder and can be stopped and restarted at any point:
 - :func:`stream_ingest` merges each micro-batch into a clean readings table
   with :func:`cohortkit.operators.merge.merge_readings`, which is idempotent,
   so a micro-batch replayed after a failure changes nothing.
-- :func:`hourly_summary_stream` keeps one small state per (subject, hour)
-  holding the latest version of each counted reading (at most 3,600), and emits
-  the hour once, when the arrival-time watermark shows that no counting reading
-  can still arrive (two hours after the hour ends).
+- :func:`hourly_summary_stream` keeps one small state per (subject, UTC day)
+  holding the latest version of each counted reading of the day's open hours,
+  and emits each hour once, when the arrival-time watermark shows that no
+  counting reading can still arrive (two hours after the hour ends).
 - :func:`low_battery_alert_stream_job` merges each micro-batch into the clean
   table and recomputes the alerts of the subjects the batch touched, replacing
   those subjects' partitions of the alert table.
@@ -123,56 +123,71 @@ def counted_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _summary_row(key, battery: list, no_fix: list) -> pd.DataFrame:
+def _summary_row(uuid: str, hour: int, battery: list, no_fix: list) -> dict:
     present = [b for b in battery if b is not None]
-    return pd.DataFrame(
-        {
-            "uuid": [key[0]],
-            "window_sec": [int(key[1])],
-            "n_readings": [len(battery)],
-            "mean_battery": [math.fsum(present) / len(present) if present else None],
-            "n_missing_location": [sum(1 for f in no_fix if f)],
-        }
-    )
+    return {
+        "uuid": uuid,
+        "window_sec": int(hour),
+        "n_readings": len(battery),
+        "mean_battery": math.fsum(present) / len(present) if present else None,
+        "n_missing_location": sum(1 for f in no_fix if f),
+    }
+
+
+def _deadline_ms(hour: int) -> int:
+    return (int(hour) + HOUR + ALLOWED_LATENESS) * 1000
 
 
 def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of each counted reading of one (subject, hour);
-    emit the hour's summary when the watermark passes its lateness limit."""
-    if state.hasTimedOut:
-        _, _, battery, no_fix = state.get
-        state.remove()
-        yield _summary_row(key, list(battery), list(no_fix))
-        return
+    """State of one (subject, UTC day): the latest version of each counted
+    reading of the day's open hours. Hours whose lateness limit the watermark
+    has passed are emitted once and dropped from the state."""
     latest: dict[int, tuple] = {}
     if state.exists:
         for e, i, b, f in zip(*state.get):
             latest[e] = (i, b, f)
-    for pdf in batches:
-        cols = zip(
-            pdf["eventid"].tolist(), pdf["ingested"].tolist(), pdf["battery"].tolist(), pdf["no_fix"].tolist()
-        )
-        for e, i, b, f in cols:
-            kept = latest.get(e)
-            if kept is None or i > kept[0]:
-                latest[e] = (i, None if b is None or b != b else float(b), bool(f))
-    eids = list(latest)
-    state.update(
-        (
-            eids,
-            [latest[e][0] for e in eids],
-            [latest[e][1] for e in eids],
-            [latest[e][2] for e in eids],
+    if not state.hasTimedOut:
+        for pdf in batches:
+            cols = zip(
+                pdf["eventid"].tolist(), pdf["ingested"].tolist(), pdf["battery"].tolist(), pdf["no_fix"].tolist()
+            )
+            for e, i, b, f in cols:
+                kept = latest.get(e)
+                if kept is None or i > kept[0]:
+                    latest[e] = (i, None if b is None or b != b else float(b), bool(f))
+    watermark = state.getCurrentWatermarkMs()
+    by_hour: dict[int, list] = {}
+    for e in sorted(latest):
+        by_hour.setdefault(e - e % HOUR, []).append(e)
+    final = [h for h in by_hour if _deadline_ms(h) < watermark]
+    out = [
+        _summary_row(key[0], h, [latest[e][1] for e in by_hour[h]], [latest[e][2] for e in by_hour[h]])
+        for h in sorted(final)
+    ]
+    for h in final:
+        for e in by_hour.pop(h):
+            del latest[e]
+    if latest:
+        eids = list(latest)
+        state.update(
+            (eids, [latest[e][0] for e in eids], [latest[e][1] for e in eids], [latest[e][2] for e in eids])
         )
-    )
-    state.setTimeoutTimestamp(int((int(key[1]) + HOUR + ALLOWED_LATENESS) * 1000))
-    return
+        state.setTimeoutTimestamp(max(min(_deadline_ms(h) for h in by_hour), watermark + 1))
+    else:
+        state.remove()
+    if out:
+        yield pd.DataFrame(out, columns=["uuid", "window_sec", "n_readings", "mean_battery", "n_missing_location"])
 
 
 def hourly_summary_stream(raw_stream: DataFrame) -> DataFrame:
-    """Per (subject, hour) summaries, each emitted once when final."""
+    """Per (subject, hour) summaries, each emitted once when final.
+
+    State is kept per (subject, UTC day): at most 86,400 readings, and a heavy
+    subject is spread over its days.
+    """
     rows = counted_rows(raw_stream).withWatermark("ingested_at", "0 seconds")
-    out = rows.groupBy("uuid", "window_sec").applyInPandasWithState(
+    rows = rows.withColumn("_day", F.floor(F.col("eventid") / 86400))
+    out = rows.groupBy("uuid", "_day").applyInPandasWithState(
         _hourly_state, HOURLY_OUTPUT, HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     return out
