@@ -42,19 +42,32 @@ def stored_versions(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(READING_SCHEMA).parquet(path).select(*READING_COLUMNS)
 
 
-def current_readings(spark: SparkSession, path: str) -> DataFrame:
-    """The table's current content: one row per reading, its latest version."""
+def current_readings(spark: SparkSession, path: str, subjects: DataFrame | None = None) -> DataFrame:
+    """The table's current content: one row per reading, its latest version.
+
+    With ``subjects`` (a DataFrame with a ``uuid`` column) only those subjects'
+    folders are read: the semi-join sits directly on the scan of the
+    subject-partitioned table, so dynamic partition pruning skips the rest.
+    """
     stored = stored_versions(spark, path)
     if stored is None:
         return spark.createDataFrame([], READING_SCHEMA)
+    if subjects is not None:
+        stored = stored.join(subjects.select("uuid").distinct(), "uuid", "left_semi")
     return latest_readings(stored).select(*READING_COLUMNS)
 
 
 def newer_versions(incoming_clean: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Incoming versions strictly newer than the stored latest of their reading."""
+    """Incoming versions strictly newer than the stored latest of their reading.
+
+    Only the stored folders of subjects present in the incoming rows are read
+    (semi-join on the partition column, pruned at runtime).
+    """
     if stored is None:
         return incoming_clean
-    newest = stored.groupBy(*KEYS).agg(F.max("ingested_at").alias("_stored_at"))
+    touched = incoming_clean.select("uuid").distinct()
+    relevant = stored.select(*KEYS, "ingested_at").join(touched, "uuid", "left_semi")
+    newest = relevant.groupBy(*KEYS).agg(F.max("ingested_at").alias("_stored_at"))
     joined = incoming_clean.join(newest, KEYS, "left")
     return joined.where(
         F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at"))

@@ -267,7 +267,7 @@ def _alert_batch(batch: DataFrame, readings_path: str, alerts_path: str) -> None
     spark = batch.sparkSession
     merge_readings(batch, readings_path)
     touched = batch.select(subject_key().alias("uuid")).distinct()
-    clean = current_readings(spark, readings_path).join(touched, "uuid", "left_semi")
+    clean = current_readings(spark, readings_path, subjects=touched)
     (
         alerts_of(clean)
         .write.mode("overwrite")
