@@ -37,19 +37,24 @@ def harmonize(interviews: DataFrame, race_rule: RaceRule = race_code) -> DataFra
     ).withColumnRenamed("SEX", "SEX_1")
 
 
-def interview_strata(interviews: DataFrame, race_rule: RaceRule = race_code) -> DataFrame:
+def interview_strata(
+    interviews: DataFrame, race_rule: RaceRule = race_code, extra: list[str] | None = None
+) -> DataFrame:
     """Interviews and cases per (SEX, _AGEG5YR, _IMPRACE) in response-survey codes.
 
     Keys are doubles so they compare with the response side as numbers. Rows
-    with any NULL key part are left out: they can never link.
+    with any NULL key part are left out: they can never link. ``extra``
+    interview columns become further grouping keys.
     """
+    extra = extra or []
     keyed = interviews.select(
         F.col("SEX").cast("double").alias("SEX"),
         age_band(F.col("AGE_P")).cast("double").alias("_AGEG5YR"),
         race_rule(F.col("HISPAN_I"), F.col("MRACBPI2")).cast("double").alias("_IMPRACE"),
         case_flag(F.col("DIBEV1")).alias("is_case"),
+        *extra,
     ).dropna(subset=STRATUM)
-    return keyed.groupBy(*STRATUM).agg(
+    return keyed.groupBy(*STRATUM, *extra).agg(
         F.count(F.lit(1)).alias("n_interviews"), F.sum("is_case").cast("long").alias("n_cases")
     )
 
@@ -90,14 +95,16 @@ def linked_strata(
     interviews: DataFrame,
     race_rule: RaceRule = race_code,
     weight: str | None = None,
+    extra: list[str] | None = None,
 ) -> DataFrame:
     """Strata present on both sides, with pair and case-pair counts.
 
     Adds ``weight_total`` and ``case_weight`` (sums of pair weights) when
-    ``weight`` names the response weight column.
+    ``weight`` names the response weight column; ``extra`` interview columns
+    split the interview side further (for example by survey year).
     """
     left = response_strata(responses, weight)
-    right = interview_strata(interviews, race_rule)
+    right = interview_strata(interviews, race_rule, extra)
     joined = left.join(right, STRATUM, "inner")
     cols = {
         "n_pairs": F.col("n_responses") * F.col("n_interviews"),
@@ -118,6 +125,36 @@ def prevalence(strata: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def _breakdown_label(breakdowns: list[str]):
+    name = None
+    level = None
+    for b in breakdowns:
+        here = F.col(f"_g_{b}") == 0
+        name = F.when(here, F.lit(b)) if name is None else name.when(here, F.lit(b))
+        level = F.when(here, F.col(b)) if level is None else level.when(here, F.col(b))
+    return name.alias("breakdown"), level.cast("double").alias("level")
+
+
+def weighted_breakdowns(strata: DataFrame, breakdowns: list[str] = BREAKDOWNS) -> DataFrame:
+    """Survey-weighted prevalence per (breakdown, level) from weighted strata.
+
+    Levels need at least one pair with a valid weight.
+    """
+    grouped = (
+        strata.where(F.col("weighted_pairs") > 0)
+        .groupingSets([[b] for b in breakdowns], *breakdowns)
+        .agg(
+            F.sum("weight_total").alias("weight_total"),
+            F.sum("case_weight").alias("_cw"),
+            *[F.grouping(b).alias(f"_g_{b}") for b in breakdowns],
+        )
+    )
+    name, level = _breakdown_label(breakdowns)
+    return grouped.select(
+        name, level, "weight_total", F.try_divide(F.col("_cw"), F.col("weight_total")).alias("prevalence")
+    )
+
+
 def prevalence_breakdowns(strata: DataFrame, breakdowns: list[str] = BREAKDOWNS) -> DataFrame:
     """One row per (breakdown, level): all breakdowns from one grouping-sets pass."""
     grouped = strata.groupingSets([[b] for b in breakdowns], *breakdowns).agg(

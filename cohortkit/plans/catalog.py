@@ -28,6 +28,7 @@ JOB_NAMES = [
     "completeness", "null_patterns", "readings_upsert",
     "interviews_incremental_load", "readings_stream_ingest", "readings_hourly_stream",
     "low_battery_alert_stream",
+    "weighted_prevalence_report", "prevalence_by_year", "quarantine_summary", "dropout_by_system",
 ]
 
 

@@ -106,6 +106,27 @@ def low_battery_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.where(dropout()).groupBy("uuid").agg(F.count(F.lit(1)).alias("n_readings"))
 
 
+def dropout_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropout share per phone-system group of the participants.
+
+    Readings are counted per subject first (map-side), then the small
+    per-subject table is joined to the participants on the normalised id;
+    readings of subjects without a participant row are left out.
+    """
+    per_subject = readings(spark, data_dir).groupBy("uuid").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(dropout()).alias("_d")
+    )
+    p = read_participants(spark, data_dir).select(
+        F.upper(F.trim("uuid")).alias("uuid"), text_group("system").alias("system_group")
+    )
+    joined = per_subject.join(p, "uuid", "inner")
+    return joined.groupBy("system_group").agg(
+        F.count(F.lit(1)).alias("n_subjects"),
+        F.sum("_n").alias("n_readings"),
+        F.sum("_d").alias("n_dropout"),
+    ).withColumn("share", F.col("n_dropout") / F.col("n_readings"))
+
+
 def dropout_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject and UTC day with any dropout: dropout and all readings that day."""
     clean = readings(spark, data_dir)

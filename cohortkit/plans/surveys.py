@@ -27,9 +27,10 @@ from cohortkit.operators.linkage import (
     prevalence,
     prevalence_breakdowns,
     response_strata,
+    weighted_breakdowns,
 )
 from cohortkit.operators.linkage import stratum_counts as count_strata
-from cohortkit.operators.quality import interview_checks, response_checks, split_valid
+from cohortkit.operators.quality import interview_checks, response_checks, split_valid, with_reason
 from cohortkit.session import run_folder
 from cohortkit.sources.schemas import INTERVIEW_SCHEMA, RESPONSE_SCHEMA
 from cohortkit.sources.sinks import write_sample, write_table
@@ -132,6 +133,44 @@ def weighted_prevalence_by_race(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def weighted_prevalence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey-weighted prevalence by race, sex and age band in one report.
+
+    Each linked pair weighs its response's final weight (NULL or NaN weights
+    are left out); all three breakdowns come from one grouping-sets pass over
+    the per-stratum weight sums.
+    """
+    responses, interviews = _surveys(spark, data_dir)
+    return weighted_breakdowns(linked_strata(responses, interviews, weight="_LLCPWT"))
+
+
+def prevalence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked-pair prevalence per interview survey year (2014-2017)."""
+    responses, interviews = _surveys(spark, data_dir)
+    strata = linked_strata(responses, interviews, extra=["SRVY_YR"])
+    return prevalence(strata, ["SRVY_YR"])
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct delivered records per survey and validation outcome.
+
+    ``reason`` is the first failed check, or NULL for valid records; one row
+    per (table_name, reason) that occurs.
+    """
+    parts = []
+    for table, records, key, checks in [
+        ("health_interviews", read_interviews(spark, data_dir), "interview_id", interview_checks()),
+        ("risk_factor_responses", read_responses(spark, data_dir), "response_id", response_checks()),
+    ]:
+        tagged = with_reason(distinct_records(records, key), checks)
+        parts.append(
+            tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("n_records")).select(
+                F.lit(table).alias("table_name"), "reason", "n_records"
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def harmonize_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every interview row with its race and age-band codes; SEX renamed SEX_1."""
     return harmonize(read_interviews(spark, data_dir))
