@@ -60,12 +60,37 @@ def test_union_keyed_aligns_columns(spark):
 
 
 def test_ingest_quarantines_with_first_reason(spark, odd, tmp_path):
+    from cohortkit.operators.quality import interview_checks
+
     valid, quarantined = surveys.ingest(
-        read_interviews(spark, odd), "interview_id",
-        __import__("cohortkit.operators.quality", fromlist=["x"]).interview_checks(),
-        str(tmp_path / "v"), str(tmp_path / "q"),
+        read_interviews(spark, odd), "interview_id", interview_checks(), str(tmp_path / "v"), str(tmp_path / "q")
     )
     total = read_interviews(spark, odd).select("interview_id").distinct().count()
     assert valid.count() + quarantined.count() == total
     assert quarantined.where("reason IS NULL").count() == 0
     assert valid.join(quarantined, "interview_id").count() == 0
+
+
+def test_scan_subjects_from_partition_folders_and_file_names(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from cohortkit.sources.tables import scan_subjects
+
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("eventid", T.LongType()), T.StructField("latitude", T.DoubleType())])
+    by_folder = tmp_path / "by_folder"
+    for uuid, n in [("AAA", 3), ("BBB", 2)]:
+        folder = by_folder / f"uuid={uuid}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"eventid": list(range(n)), "latitude": [1.0] * n}), str(folder / "part-0.parquet"))
+    df = scan_subjects(spark, str(by_folder), schema)
+    assert sorted((r["uuid"], r["n"]) for r in df.groupBy("uuid").count().withColumnRenamed("count", "n").collect()) == [("AAA", 3), ("BBB", 2)]
+    assert df.where("uuid = 'BBB'").count() == 2
+    by_name = tmp_path / "by_name"
+    by_name.mkdir()
+    for uuid, n in [("CCC", 1), ("DDD", 4)]:
+        pq.write_table(pa.table({"eventid": list(range(n)), "latitude": [2.0] * n}), str(by_name / f"{uuid}.features.parquet"))
+    df = scan_subjects(spark, str(by_name), schema)
+    assert sorted((r["uuid"], r["count"]) for r in df.groupBy("uuid").count().collect()) == [("CCC", 1), ("DDD", 4)]
