@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # Interview race code -> response race/ethnicity code, for non-Hispanic rows.
 RACE_TO_IMPRACE = {1: 1, 2: 2, 6: 3, 7: 3, 12: 3, 3: 4, 16: 6, 17: 6}
 
-# Ethnicity codes the original recode treats as "use the race code": 1-8 and 12.
+# Ethnicity codes for which the listed-ethnicity rule uses the race code: 1-8 and 12.
 RACE_BY_CODE_ETHNICITY = [1, 2, 3, 4, 5, 6, 7, 8, 12]
 
 HISPANIC_IMPRACE = 5
@@ -45,7 +45,7 @@ def _race_lookup(race: Column, default: int | None) -> Column:
 
 
 def race_code(hispan: Column | str, mrace: Column | str) -> Column:
-    """Race/ethnicity code as the original survey linkage computed it.
+    """Race/ethnicity code by the listed-ethnicity rule.
 
     Rows whose ethnicity code is 1-8 or 12 are mapped by race code; every other
     row, and every unknown race code, is filed as Hispanic (5). NULL in either

@@ -30,7 +30,7 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 def fill_aggregates(value: Column | str, sentinel: float = -1.0) -> list[Column]:
     """Aggregate expressions of every fill statistic of ``value``.
 
-    - ``fill_mean_reference``: sum of all values, sentinels included, over the
+    - ``fill_mean_summed``: sum of all values, sentinels included, over the
       number of non-sentinel values (biased low when sentinels are present).
     - ``fill_mean`` / ``fill_median``: mean and exact median of observed values.
     - ``min_value`` / ``max_value``: range with sentinels; ``observed_*`` without.
@@ -42,7 +42,7 @@ def fill_aggregates(value: Column | str, sentinel: float = -1.0) -> list[Column]
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(sent).alias("n_sentinel"),
         F.count(obs).alias("n_observed"),
-        F.try_divide(F.sum(v), F.count(v) - F.count_if(sent)).alias("fill_mean_reference"),
+        F.try_divide(F.sum(v), F.count(v) - F.count_if(sent)).alias("fill_mean_summed"),
         F.avg(obs).alias("fill_mean"),
         F.median(obs).alias("fill_median"),
         F.min(v).alias("min_value"),

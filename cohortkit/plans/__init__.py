@@ -15,7 +15,7 @@ _HERE = os.path.dirname(__file__)
 _FOLDERS = [_HERE, os.path.join(os.path.dirname(_HERE), "streaming")]
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Text of the SQL statement that states what job ``name`` returns."""
     for folder in _FOLDERS:
         path = os.path.join(folder, f"{name}.sql")
@@ -25,6 +25,6 @@ def reference_sql(name: str) -> str:
     raise FileNotFoundError(name)
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Jobs that have a SQL statement of their result."""
     return sorted({f[:-4] for folder in _FOLDERS for f in os.listdir(folder) if f.endswith(".sql")})

@@ -1,4 +1,4 @@
--- Mean-imputed screen time (original fill mean) and whether it exceeds mean + 1 sd.
+-- Mean-imputed screen time (sentinel-summed fill mean) and whether it exceeds mean + 1 sd.
 WITH p AS (
   SELECT * FROM study_participants
   WHERE uuid IS NOT NULL AND age IS NOT NULL AND gender IS NOT NULL AND system IS NOT NULL

@@ -70,9 +70,9 @@ def filter_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentinel_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original fill mean: sum of all values over the non-sentinel count."""
+    """The sentinel-summed fill mean: sum of all values over the non-sentinel count."""
     s = fill_statistics(_complete(spark, data_dir), V, SENTINEL)
-    return s.select("n_rows", "n_sentinel", F.col("fill_mean_reference").alias("fill_mean"))
+    return s.select("n_rows", "n_sentinel", F.col("fill_mean_summed").alias("fill_mean"))
 
 
 def sentinel_mean_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def value_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sentinels replaced by the original fill mean and by the observed mean."""
+    """Sentinels replaced by the sentinel-summed fill mean and by the observed mean."""
     p = _complete(spark, data_dir)
     s = _stats(p)
     return p.select(
         "uuid",
-        impute(V, s["fill_mean_reference"], SENTINEL).alias("imputed"),
+        impute(V, s["fill_mean_summed"], SENTINEL).alias("imputed"),
         impute(V, s["fill_mean"], SENTINEL).alias("imputed_corrected"),
     )
 
@@ -113,7 +113,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_random_with(spark: SparkSession, data_dir: str, u: float = 0.5) -> DataFrame:
     """Sentinels replaced by one shared draw ``min + (max - min) * u``; the
-    original range includes the sentinel, the corrected one does not."""
+    plain range includes the sentinel, the corrected one does not."""
     p = _complete(spark, data_dir)
     s = _stats(p)
     return p.select(
@@ -131,12 +131,12 @@ def impute_random(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample standard deviation after mean imputation, original and corrected."""
+    """Sample standard deviation after mean imputation, sentinel-summed and corrected."""
     p = _complete(spark, data_dir)
     s = _stats(p)
     return p.agg(
         F.count(F.lit(1)).alias("n"),
-        F.stddev_samp(impute(V, s["fill_mean_reference"], SENTINEL)).alias("sd"),
+        F.stddev_samp(impute(V, s["fill_mean_summed"], SENTINEL)).alias("sd"),
         F.stddev_samp(impute(V, s["fill_mean"], SENTINEL)).alias("sd_corrected"),
     )
 
@@ -151,8 +151,8 @@ def _intense(p: DataFrame, fill: str) -> DataFrame:
 
 
 def flag_intense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intense users: mean-imputed v (original fill mean) above mean + 1 sd."""
-    flagged = _intense(_complete(spark, data_dir), "fill_mean_reference")
+    """Intense users: mean-imputed v (sentinel-summed fill mean) above mean + 1 sd."""
+    flagged = _intense(_complete(spark, data_dir), "fill_mean_summed")
     return flagged.select("uuid", F.col("x").alias("imputed"), "intense")
 
 
@@ -202,7 +202,7 @@ def ttest_independent(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _complete(spark, data_dir)
     s = _stats(p)
     nm = _normal_moments(spark)
-    m2 = p.agg(*moments(impute(V, s["fill_mean_reference"], SENTINEL)))
+    m2 = p.agg(*moments(impute(V, s["fill_mean_summed"], SENTINEL)))
     t = pooled_t(nm["n"], nm["mean"], nm["var"], F.col("n"), F.col("mean"), F.col("var"))
     return m2.select(
         nm["n"].alias("n1"), F.col("n").alias("n2"), t["dof"], t["t_statistic"], t["p_value"]
@@ -258,7 +258,7 @@ def compare_imputations(spark: SparkSession, data_dir: str, corrected: bool = Fa
     if corrected:
         lo, hi, mean = s["observed_min"], s["observed_max"], s["fill_mean"]
     else:
-        lo, hi, mean = s["min_value"], s["max_value"], s["fill_mean_reference"]
+        lo, hi, mean = s["min_value"], s["max_value"], s["fill_mean_summed"]
     fills = {"mean": mean, "median": s["fill_median"], "random": random_fill(lo, hi, u)}
     imputed = p.select("uuid", *[impute(V, f, SENTINEL).alias(m) for m, f in fills.items()])
     normal = normal_sample(spark)
@@ -271,7 +271,7 @@ def compare_imputations(spark: SparkSession, data_dir: str, corrected: bool = Fa
 
 
 def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """t-tests of mean, median and random imputation (original fill values)."""
+    """t-tests of mean, median and random imputation (sentinel-summed mean, range with the sentinel)."""
     return compare_imputations(spark, data_dir).tests
 
 
@@ -281,13 +281,13 @@ def imputation_comparison_corrected(spark: SparkSession, data_dir: str) -> DataF
 
 
 def missingness_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original non-response test, reproduced as computed.
+    """The non-response test with its flag taken after imputation.
 
     The missing flag is read from the already imputed column (so it is always
     false) and the chi-square test runs on the crosstab including its 'All'
     row and column.
     """
-    flagged = _intense(_complete(spark, data_dir), "fill_mean_reference")
+    flagged = _intense(_complete(spark, data_dir), "fill_mean_summed")
     cells = crosstab_cells(
         flagged, is_sentinel("x", SENTINEL), F.col("intense"), [False, True], [False, True]
     )

@@ -1,4 +1,4 @@
--- Race code per distinct interview, as originally computed and corrected.
+-- Race code per distinct interview by the listed-ethnicity rule and corrected.
 SELECT DISTINCT interview_id, HISPAN_I, MRACBPI2,
        CAST(CASE WHEN HISPAN_I IS NULL OR MRACBPI2 IS NULL THEN NULL
                  WHEN HISPAN_I IN (1, 2, 3, 4, 5, 6, 7, 8, 12) THEN

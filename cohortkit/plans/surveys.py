@@ -177,7 +177,7 @@ def harmonize_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recode_race(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Race/ethnicity code per interview, as originally computed and corrected."""
+    """Race/ethnicity code per interview by the listed-ethnicity rule and corrected."""
     interviews = distinct_records(read_interviews(spark, data_dir), "interview_id")
     return interviews.select(
         "interview_id",

@@ -10,8 +10,8 @@ from cohortkit.sources.tables import read_interviews, read_responses, scan_csv,
 
 
 def test_sample_path_prefixes_last_component():
-    assert sample_path("/data/in/nhis.csv") == "/data/in/test_nhis.csv"
-    assert sample_path("nhis.csv/") == "test_nhis.csv"
+    assert sample_path("/data/in/interviews.csv") == "/data/in/test_interviews.csv"
+    assert sample_path("interviews.csv/") == "test_interviews.csv"
 
 
 def test_csv_and_json_round_trip(spark, odd, tmp_path):
@@ -28,9 +28,9 @@ def test_csv_and_json_round_trip(spark, odd, tmp_path):
 def test_samples_are_linked_as_saved(spark, odd, tmp_path):
     result = surveys.run_sampled_linkage(
         spark, read_interviews(spark, odd), read_responses(spark, odd),
-        str(tmp_path / "nhis.csv"), str(tmp_path / "brfss.json"), str(tmp_path / "joined.csv"),
+        str(tmp_path / "interviews.csv"), str(tmp_path / "responses.json"), str(tmp_path / "joined.csv"),
     )
-    assert os.path.isdir(tmp_path / "test_nhis.csv") and os.path.isdir(tmp_path / "test_brfss.json")
+    assert os.path.isdir(tmp_path / "test_interviews.csv") and os.path.isdir(tmp_path / "test_responses.json")
     i = scan_csv(spark, result.interviews_sample, schema=INTERVIEW_SCHEMA)
     assert i.count() == 5
     from cohortkit.operators.linkage import link_pairs

@@ -59,7 +59,7 @@ def test_crosstab_and_chi_square(spark, sixty):
     assert (chi["chi2"], chi["p_value"], chi["dof"]) == (0.0, 1.0, 1)
 
 
-def test_reference_missingness_test(spark, sixty):
+def test_missingness_test_as_computed(spark, sixty):
     r = one(jobs.missingness_test(spark, sixty))
     assert (r["n_rows"], r["n_intense"], r["chi2"], r["p_value"], r["dof"]) == (60, 7, 0.0, 1.0, 2)
 
