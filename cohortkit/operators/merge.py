@@ -42,16 +42,25 @@ def stored_versions(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.schema(READING_SCHEMA).parquet(path).select(*READING_COLUMNS)
 
 
-def current_readings(spark: SparkSession, path: str, subjects: DataFrame | None = None) -> DataFrame:
+def current_readings(
+    spark: SparkSession,
+    path: str,
+    subjects: DataFrame | None = None,
+    eventid_range: tuple[int, int] | None = None,
+) -> DataFrame:
     """The table's current content: one row per reading, its latest version.
 
     With ``subjects`` (a DataFrame with a ``uuid`` column) only those subjects'
     folders are read: the semi-join sits directly on the scan of the
     subject-partitioned table, so dynamic partition pruning skips the rest.
+    ``eventid_range`` (inclusive) becomes a Parquet filter; files are written
+    sorted by event, so row groups outside the range are skipped.
     """
     stored = stored_versions(spark, path)
     if stored is None:
         return spark.createDataFrame([], READING_SCHEMA)
+    if eventid_range is not None:
+        stored = stored.where(F.col("eventid").between(int(eventid_range[0]), int(eventid_range[1])))
     if subjects is not None:
         stored = stored.join(subjects.select("uuid").distinct(), "uuid", "left_semi")
     return latest_readings(stored).select(*READING_COLUMNS)

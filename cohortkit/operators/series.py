@@ -203,17 +203,27 @@ def sessions(df: DataFrame, max_gap: int = 600, extra: dict[str, Column] | None
     return j.withColumn("session_start", start).groupBy(KEY, "session_start").agg(*aggs)
 
 
-def falls_below(df: DataFrame, value: str, threshold: float) -> DataFrame:
+def last_value_before(summary: DataFrame, value: str) -> DataFrame:
+    """Per (uuid, _seg) of a segment summary: the last non-NULL ``value`` of the
+    subject's earlier segments (column ``_carry_v``)."""
+    return summary.select(
+        KEY, SEG, F.last(F.col(value), ignorenulls=True).over(_before_segment()).alias("_carry_v")
+    )
+
+
+def falls_below(df: DataFrame, value: str, threshold: float, carry: DataFrame | None = None) -> DataFrame:
     """Readings where ``value`` drops below ``threshold``.
 
     Over each subject's readings with a non-NULL ``value`` in event order: a
     reading below the threshold whose previous such reading was at or above
-    it, or that has no previous one.
+    it, or that has no previous one. ``carry`` (uuid, _seg, _carry_v) may
+    supply the value before each segment when ``df`` holds only some segments.
     """
     present = df.where(F.col(value).isNotNull())
     a = present.withColumn("_prev_v", F.lag(value).over(_segment_order()))
-    summary = present.groupBy(KEY, SEG).agg(F.max_by(F.col(value), F.col(ORDER)).alias("_last_v"))
-    carry = summary.select(KEY, SEG, F.last("_last_v").over(_before_segment()).alias("_carry_v"))
+    if carry is None:
+        summary = present.groupBy(KEY, SEG).agg(F.max_by(F.col(value), F.col(ORDER)).alias("_last_v"))
+        carry = last_value_before(summary, "_last_v")
     j = a.join(carry, [KEY, SEG], "inner")
     before_v = F.coalesce(F.col("_prev_v"), F.col("_carry_v"))
     alert = (F.col(value) < threshold) & (before_v.isNull() | (before_v >= threshold))

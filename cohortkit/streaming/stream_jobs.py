@@ -11,8 +11,9 @@ a checkpoint folder and can be stopped and restarted at any point:
   and emits each hour once, when the arrival-time watermark shows that no
   counting reading can still arrive (two hours after the hour ends).
 - :func:`low_battery_alert_stream_job` merges each micro-batch into the clean
-  table and recomputes the alerts of the subjects the batch touched, replacing
-  those subjects' partitions of the alert table.
+  table and recomputes only the day segments the batch touched (and the day
+  after each), using a small per-(subject, day) index of last battery levels
+  as state; alerts and index are versioned per batch.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortkit.functions.missing import nan_to_null
 from cohortkit.operators.dedup import latest_readings, subject_key
 from cohortkit.operators.merge import current_readings, merge_readings, path_exists
-from cohortkit.operators.series import falls_below
+from cohortkit.operators.series import falls_below, last_value_before
 from cohortkit.session import run_folder
 from cohortkit.sources.schemas import READING_SCHEMA
 from cohortkit.sources.tables import read_readings, table_path
@@ -251,29 +252,66 @@ def readings_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- low-battery alerts
 
-ALERT_SCHEMA = "eventid LONG, battery_level DOUBLE, location_missing BOOLEAN, uuid STRING"
+SEGMENT_SECONDS = 86400
+SEGMENT_LOG = "_seg LONG, last_battery DOUBLE, batch LONG, uuid STRING"
+ALERT_LOG = "_seg LONG, eventid LONG, battery_level DOUBLE, location_missing BOOLEAN, batch LONG, uuid STRING"
 
 
-def alerts_of(clean: DataFrame) -> DataFrame:
-    """Low-battery alerts over clean readings (see :func:`falls_below`)."""
-    segmented = clean.withColumn("_seg", F.floor(F.col("eventid") / 86400))
-    alerts = falls_below(segmented, "battery_level", LOW_BATTERY)
-    return alerts.select(
-        "eventid", "battery_level", F.col("latitude").isNull().alias("location_missing"), "uuid"
+def _segment(col: str = "eventid"):
+    return F.floor(F.col(col) / SEGMENT_SECONDS)
+
+
+def _latest_version(log: DataFrame) -> DataFrame:
+    """Per (uuid, _seg): the row of the latest batch that recomputed it."""
+    return log.groupBy("uuid", "_seg").agg(F.max("batch").alias("batch"))
+
+
+def _segment_index(spark: SparkSession, path: str, subjects: DataFrame) -> DataFrame:
+    """Current per-(subject, day) summaries of the given subjects."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "uuid STRING, _seg LONG, last_battery DOUBLE")
+    log = spark.read.schema(SEGMENT_LOG).parquet(path).join(subjects, "uuid", "left_semi")
+    return log.join(_latest_version(log), ["uuid", "_seg", "batch"], "left_semi").select(
+        "uuid", "_seg", "last_battery"
     )
 
 
-def _alert_batch(batch: DataFrame, readings_path: str, alerts_path: str) -> None:
+def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_path: str, alerts_path: str) -> None:
+    """Merge one micro-batch and recompute the alerts of the day segments it
+    touched, plus each one's next segment (whose first alert depends on the
+    touched segment's last battery level)."""
     spark = batch.sparkSession
     merge_readings(batch, readings_path)
-    touched = batch.select(subject_key().alias("uuid")).distinct()
-    clean = current_readings(spark, readings_path, subjects=touched)
+    touched = batch.select(subject_key().alias("uuid"), _segment().alias("_seg")).distinct()
+    subjects = touched.select("uuid").distinct()
+    index = _segment_index(spark, segments_path, subjects)
+    known = index.select("uuid", "_seg").unionByName(touched).distinct()
+    following = known.withColumn("_next", F.lead("_seg").over(Window.partitionBy("uuid").orderBy("_seg")))
+    nxt = following.join(touched, ["uuid", "_seg"], "left_semi").where(F.col("_next").isNotNull())
+    affected = touched.unionByName(nxt.select("uuid", F.col("_next").alias("_seg"))).distinct()
+    bounds = affected.agg(F.min("_seg").alias("lo"), F.max("_seg").alias("hi")).first()
+    if bounds["lo"] is None:
+        return
+    span = (int(bounds["lo"]) * SEGMENT_SECONDS, (int(bounds["hi"]) + 1) * SEGMENT_SECONDS - 1)
+    clean = current_readings(spark, readings_path, subjects=affected.select("uuid"), eventid_range=span)
+    rows = clean.withColumn("_seg", _segment()).join(affected, ["uuid", "_seg"], "left_semi")
+    fresh = rows.where(F.col("battery_level").isNotNull()).groupBy("uuid", "_seg").agg(
+        F.max_by("battery_level", "eventid").alias("last_battery")
+    )
+    recomputed = affected.join(fresh, ["uuid", "_seg"], "left")
+    combined = index.join(affected, ["uuid", "_seg"], "left_anti").unionByName(recomputed)
+    carry = last_value_before(combined, "last_battery")
+    alerts = falls_below(rows, "battery_level", LOW_BATTERY, carry=carry).select(
+        "uuid", "_seg", "eventid", "battery_level", F.col("latitude").isNull().alias("location_missing")
+    )
+    # Each batch writes its own folders, so a replayed batch overwrites its output.
+    (
+        recomputed.withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite").partitionBy("uuid").parquet(f"{segments_path}/batch={batch_id}")
+    )
     (
-        alerts_of(clean)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("uuid")
-        .parquet(alerts_path)
+        alerts.withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite").partitionBy("uuid").parquet(f"{alerts_path}/batch={batch_id}")
     )
 
 
@@ -281,21 +319,34 @@ def low_battery_alert_stream_job(
     spark: SparkSession,
     source: str,
     readings_path: str,
-    alerts_path: str,
+    state_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep the alert table of every subject current as readings arrive."""
+    """Keep low-battery alerts current as readings arrive.
+
+    ``state_path`` holds two versioned tables partitioned by subject: a
+    per-(subject, day) index of the last battery level, and the alerts of each
+    recomputed day. Work per micro-batch is bounded by the days it touches.
+    """
+    segments, alerts = f"{state_path}/segments", f"{state_path}/alerts"
     stream = read_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, _id: _alert_batch(batch, readings_path, alerts_path)
+        lambda batch, batch_id: _alert_batch(batch, batch_id, readings_path, segments, alerts)
     )
     return _run(writer, checkpoint, available_now)
 
 
-def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path).select(
+def read_alerts(spark: SparkSession, state_path: str) -> DataFrame:
+    """Current alerts: for each day segment, the alerts of its latest recomputation."""
+    segments, alerts = f"{state_path}/segments", f"{state_path}/alerts"
+    empty = spark.createDataFrame([], "uuid STRING, eventid LONG, battery_level DOUBLE, location_missing BOOLEAN")
+    if not path_exists(spark, segments) or not path_exists(spark, alerts):
+        return empty
+    latest = _latest_version(spark.read.schema(SEGMENT_LOG).parquet(segments))
+    log = spark.read.schema(ALERT_LOG).parquet(alerts)
+    return log.join(latest, ["uuid", "_seg", "batch"], "left_semi").select(
         "uuid", "eventid", "battery_level", "location_missing"
     )
 
@@ -303,14 +354,12 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 def low_battery_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts each time a subject's battery falls below 20%, from the readings stream."""
     base = run_folder(spark, "low_battery_alert_stream")
-    alerts = os.path.join(base, "alerts")
+    state = os.path.join(base, "state")
     low_battery_alert_stream_job(
         spark,
         table_path(data_dir, "sensor_readings"),
         os.path.join(base, "readings"),
-        alerts,
+        state,
         os.path.join(base, "checkpoint"),
     )
-    if not path_exists(spark, alerts):
-        return spark.createDataFrame([], "uuid STRING, eventid LONG, battery_level DOUBLE, location_missing BOOLEAN")
-    return read_alerts(spark, alerts)
+    return read_alerts(spark, state)

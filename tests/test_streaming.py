@@ -103,18 +103,23 @@ def test_late_rows_do_not_count(spark, tmp_path):
     assert [(r["uuid"], r["n_readings"]) for r in got] == [("X", 1)]
 
 
-def test_alert_stream_matches_batch(spark, odd, arrivals, tmp_path):
+def test_alert_stream_matches_batch(spark, tmp_path):
     from cohortkit.plans.readings import low_battery_alerts
-
-    base, parts = arrivals
-    source = _stage(base, parts, 4, "alert-src")
-    stream_jobs.low_battery_alert_stream_job(
-        spark, source, str(tmp_path / "r"), str(tmp_path / "a"), str(tmp_path / "ck"), max_files_per_trigger=1
-    )
-    want = _key_rows(low_battery_alerts(spark, odd))
-    alerts = str(tmp_path / "a")
-    got = _key_rows(stream_jobs.read_alerts(spark, alerts)) if os.path.exists(alerts) else []
-    assert got == want
+    from tests.test_series import make_readings
+
+    # Made-up readings with low batteries, copies and late re-sent corrections.
+    folder = write_tables(str(tmp_path / "all"), sensor_readings=make_readings(seed=11))
+    parts = split_by_arrival(os.path.join(folder, "sensor_readings.parquet"), str(tmp_path / "parts"), 6)
+    source = tmp_path / "src"
+    source.mkdir()
+    readings_path, state, ck = str(tmp_path / "r"), str(tmp_path / "state"), str(tmp_path / "ck")
+    for chunk in (parts[:3], parts[3:]):
+        for p in chunk:
+            pq.write_table(pq.read_table(p), str(source / os.path.basename(p)))
+        stream_jobs.low_battery_alert_stream_job(spark, str(source), readings_path, state, ck, max_files_per_trigger=1)
+    want = _key_rows(low_battery_alerts(spark, folder))
+    assert len(want) > 10
+    assert _key_rows(stream_jobs.read_alerts(spark, state)) == want
 
 
 def test_incremental_load_resumes(spark, odd, tmp_path):
