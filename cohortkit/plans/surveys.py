@@ -252,6 +252,7 @@ class SampledLinkage:
 
 
 LINKED_SCHEMA = "SEX DOUBLE, _AGEG5YR DOUBLE, _IMPRACE DOUBLE, _LLCPWT DOUBLE, DIBEV1 INT"
+REPORT_SCHEMA = "breakdown STRING, level DOUBLE, n_pairs BIGINT, prevalence DOUBLE"
 
 
 def run_sampled_linkage(
@@ -264,7 +265,8 @@ def run_sampled_linkage(
     n: int = 5,
 ) -> SampledLinkage:
     """Save ``n``-row samples of both surveys (``test_`` prefixed names), link the
-    saved samples, save the pairs as CSV and report prevalence on them.
+    saved samples, save the pairs as CSV and report prevalence on them (saved
+    as CSV next to the pairs, ``<pairs_path>_prevalence``).
 
     The samples are read back from the files before linking, so the pairs are
     exactly those of the saved rows.
@@ -281,7 +283,9 @@ def run_sampled_linkage(
             F.count(F.lit(1)).alias("n_pairs"), F.sum(case_flag("DIBEV1")).alias("case_pairs")
         )
     )
-    return SampledLinkage(i_path, r_path, pairs_path, saved, report)
+    report_path = pairs_path.rstrip("/") + "_prevalence"
+    write_table(report, report_path, fmt="csv")
+    return SampledLinkage(i_path, r_path, pairs_path, saved, scan_csv(spark, report_path, schema=REPORT_SCHEMA))
 
 
 def sampled_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
