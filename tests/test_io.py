@@ -5,7 +5,7 @@ import os
 
 from cohortkit.plans import participants, surveys
 from cohortkit.sources.schemas import INTERVIEW_SCHEMA, RESPONSE_SCHEMA
-from cohortkit.sources.sinks import sample_path, write_sample, write_table
+from cohortkit.sources.sinks import sample_path, write_table
 from cohortkit.sources.tables import read_interviews, read_responses, scan_csv, scan_json, union_keyed
 
 

@@ -1,6 +1,5 @@
 """Recodes checked exhaustively against a plain statement of each rule."""
 
-from pyspark.sql import functions as F
 
 from cohortkit.functions.recode import age_band, case_flag, race_code, race_code_corrected
 
@@ -81,4 +80,3 @@ def test_recodes_are_native_expressions(spark):
     df = spark.createDataFrame([(12, 1, 40)], "h INT, r INT, a INT")
     plan = df.select(race_code("h", "r"), age_band("a"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert F.lit(1) is not None
