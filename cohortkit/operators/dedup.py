@@ -46,6 +46,9 @@ def latest_readings(raw: DataFrame, segmented: bool = False) -> DataFrame:
     newest_first = F.col("ingested_at").desc()
     if segmented:
         df = df.withColumn("_seg", F.floor(F.col("eventid") / SEGMENT_SECONDS))
+        # Keys are never NULL; stating it lets every branch that reads these rows
+        # share one plan, so Spark reuses a single shuffle of the readings.
+        df = df.where(F.col("uuid").isNotNull() & F.col("_seg").isNotNull())
         df = df.repartition("uuid", "_seg")
         w = Window.partitionBy("uuid", "_seg", "eventid").orderBy(newest_first)
     else:

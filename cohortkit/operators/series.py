@@ -49,6 +49,28 @@ def _before_segment(desc: bool = False) -> Window:
     return Window.partitionBy(KEY).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _same_columns(df: DataFrame) -> list[Column]:
+    """Cheap aggregates over every input column (see :func:`_keep_same_columns`)."""
+    return [F.count(F.col(f"`{c}`")).alias(f"_seen_{i}") for i, c in enumerate(df.columns) if c not in (KEY, SEG)]
+
+
+def _keep_same_columns(summary: DataFrame) -> DataFrame:
+    """Keep the summary branch reading every input column.
+
+    The condition is always true (counts are never negative) but consumes the
+    :func:`_same_columns` aggregates, so column pruning leaves the summary
+    branch with the same columns as the row branch. Both plans then match and
+    Spark shuffles the readings once for both branches instead of twice.
+    """
+    seen = [c for c in summary.columns if c.startswith("_seen_")]
+    if not seen:
+        return summary
+    cond = None
+    for c in seen:
+        cond = (F.col(c) >= 0) if cond is None else cond & (F.col(c) >= 0)
+    return summary.where(cond).drop(*seen)
+
+
 def _when_present(c: str) -> Column:
     return F.when(F.col(c).isNotNull(), F.col(ORDER))
 
@@ -62,8 +84,8 @@ def forward_fill(df: DataFrame, columns: list[str]) -> DataFrame:
     w = _in_segment()
     inner = df.withColumns({f"_ff_{c}": F.last(F.col(c), ignorenulls=True).over(w) for c in columns})
     summary = df.groupBy(KEY, SEG).agg(
-        *[F.max_by(F.col(c), _when_present(c)).alias(f"_last_{c}") for c in columns]
-    )
+        *[F.max_by(F.col(c), _when_present(c)).alias(f"_last_{c}") for c in columns], *_same_columns(df)
+    ).transform(_keep_same_columns)
     before = _before_segment()
     carry = summary.select(
         KEY,
@@ -111,7 +133,8 @@ def gap_fills(df: DataFrame, value: str) -> DataFrame:
         F.max_by(F.col("_cn"), _when_present(value)).alias("_last_m"),
         F.min_by(y, _when_present(value)).alias("_first_y"),
         F.min_by(F.col("_cn"), _when_present(value)).alias("_first_m"),
-    )
+        *_same_columns(df),
+    ).transform(_keep_same_columns)
     before, after = _before_segment(), _before_segment(desc=True)
     with_off = summary.withColumn("_off", F.coalesce(F.sum("_gaps").over(before), F.lit(0)))
     carry = with_off.select(
@@ -186,7 +209,8 @@ def sessions(df: DataFrame, max_gap: int = 600, extra: dict[str, Column] | None
         F.min(ORDER).alias("_min"),
         F.max(ORDER).alias("_max"),
         F.max("_inner_start").alias("_seg_inner"),
-    )
+        *_same_columns(df),
+    ).transform(_keep_same_columns)
     before = _before_segment()
     s = summary.withColumn("_prev_max", F.last("_max").over(before))
     s = s.withColumn(
@@ -222,7 +246,9 @@ def falls_below(df: DataFrame, value: str, threshold: float, carry: DataFrame |
     present = df.where(F.col(value).isNotNull())
     a = present.withColumn("_prev_v", F.lag(value).over(_segment_order()))
     if carry is None:
-        summary = present.groupBy(KEY, SEG).agg(F.max_by(F.col(value), F.col(ORDER)).alias("_last_v"))
+        summary = present.groupBy(KEY, SEG).agg(
+            F.max_by(F.col(value), F.col(ORDER)).alias("_last_v"), *_same_columns(present)
+        ).transform(_keep_same_columns)
         carry = last_value_before(summary, "_last_v")
     j = a.join(carry, [KEY, SEG], "inner")
     before_v = F.coalesce(F.col("_prev_v"), F.col("_carry_v"))

@@ -165,14 +165,16 @@ def approx_battery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latitude raw, carried forward, forward then backward, and interpolated."""
-    filled = gap_fills(readings(spark, data_dir, segmented=True), "latitude")
+    clean = readings(spark, data_dir, segmented=True).select("uuid", "_seg", "eventid", "latitude")
+    filled = gap_fills(clean, "latitude")
     return filled.select(
         "uuid", "eventid", "latitude", "filled_forward", "filled_forward_backward", "interpolated"
     )
 
 
 def _one_fill(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    filled = gap_fills(readings(spark, data_dir, segmented=True), "latitude")
+    clean = readings(spark, data_dir, segmented=True).select("uuid", "_seg", "eventid", "latitude")
+    filled = gap_fills(clean, "latitude")
     return filled.select("uuid", "eventid", F.col(column).alias("value"))
 
 
@@ -198,27 +200,27 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_fill_all_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor feature carried forward over gaps, for all subjects at once."""
-    clean = readings(spark, data_dir, segmented=True)
+    clean = readings(spark, data_dir, segmented=True).select("uuid", "_seg", "eventid", *READING_FEATURES)
     return forward_fill(clean, READING_FEATURES).select("uuid", "eventid", *READING_FEATURES)
 
 
 def location_gap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of readings without a location fix, per subject."""
-    clean = readings(spark, data_dir, segmented=True)
+    clean = readings(spark, data_dir, segmented=True).select("uuid", "_seg", "eventid", "latitude", "battery_level")
     low = F.count_if(F.coalesce(F.col("battery_level") < LOW_BATTERY, F.lit(False)))
     return gap_runs(clean, "latitude", {"low_battery_readings": low})
 
 
 def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split at gaps over ten minutes, with size and app-activity share."""
-    clean = readings(spark, data_dir, segmented=True)
+    clean = readings(spark, data_dir, segmented=True).select("uuid", "_seg", "eventid", "is_active")
     out = sessions(clean, max_gap=600, extra={"active_share": F.avg("is_active")})
     return out.select("uuid", "session_start", "session_end", "n_readings", "active_share")
 
 
 def low_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts where a subject's battery falls below 20% (batch form of the stream)."""
-    clean = readings(spark, data_dir, segmented=True)
+    clean = readings(spark, data_dir, segmented=True).select("uuid", "_seg", "eventid", "battery_level", "latitude")
     alerts = falls_below(clean, "battery_level", LOW_BATTERY)
     return alerts.select(
         "uuid", "eventid", "battery_level", F.col("latitude").isNull().alias("location_missing")

@@ -30,3 +30,12 @@ def test_scan_reads_only_needed_columns(spark, odd):
 def test_participant_jobs_have_no_python(spark, odd):
     for df in [participants.chi_square(spark, odd), participants.ttest_independent(spark, odd)]:
         assert "Python" not in plan(df)
+
+
+def test_ordered_jobs_shuffle_readings_once(spark, odd):
+    for job in [readings.gap_fill_comparison, readings.activity_sessions, readings.location_gap_runs,
+                readings.gap_fill_all_subjects, readings.low_battery_alerts]:
+        df = job(spark, odd)
+        df.collect()
+        final = plan(df)
+        assert final.count("REPARTITION_BY_COL") == 1 and "ReusedExchange" in final, job.__name__

@@ -1,6 +1,5 @@
 """Recodes checked exhaustively against a plain statement of each rule."""
 
-
 from cohortkit.functions.recode import age_band, case_flag, race_code, race_code_corrected
 
 RACE_TABLE = {1: 1, 2: 2, 6: 3, 7: 3, 12: 3, 3: 4, 16: 6, 17: 6}
