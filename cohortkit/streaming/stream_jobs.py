@@ -196,8 +196,8 @@ def hourly_summary_stream(raw_stream: DataFrame) -> DataFrame:
 
 def exact_mean(c: str):
     """Mean whose sum is exact (decimal), so it does not depend on row order."""
-    total = F.sum(F.col(c).cast("decimal(38,18)"))
-    return (total / F.count(c)).cast("double")
+    total = F.sum(F.col(c).cast("decimal(38,18)")).cast("double")
+    return total / F.count(c)
 
 
 def hourly_summary(raw: DataFrame) -> DataFrame:

@@ -61,13 +61,47 @@ def spark_rows(sdf) -> pd.DataFrame:
     return pd.DataFrame([r.asDict() for r in rows], columns=sdf.columns)
 
 
+def _exact(v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0) == 0:
+        v = v.item()
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def assert_same_rows(sdf, sql: str, folder: str) -> None:
-    """The Spark result and the DuckDB statement give the same multiset of rows."""
+    """The Spark result and the DuckDB statement give the same multiset of rows.
+
+    Rows are paired after sorting on values rounded to six places; numbers are
+    then compared to a relative tolerance of 1e-9, so two correct summation
+    orders of the same values agree even when a mean sits on a rounding edge.
+    """
     got = spark_rows(sdf)
     want = duckdb_rows(sql, folder)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     cols = list(got.columns)
-    g, w = normalized_rows(got, cols), normalized_rows(want, cols)
+
+    def paired(df):
+        exact = [tuple(_exact(v) for v in rec) for rec in df[cols].itertuples(index=False)]
+        keyed = [(tuple(_norm(v) for v in row), row) for row in exact]
+        keyed.sort(key=lambda kr: tuple((x is None, str(type(x)), x if x is not None else 0) for x in kr[0]))
+        return keyed
+
+    g, w = paired(got), paired(want)
     assert len(g) == len(w), (len(g), len(w))
-    for a, b in zip(g, w):
-        assert a == b, (a, b)
+    for (gk, gr), (wk, wr) in zip(g, w):
+        same = all(
+            _close(a, b) if isinstance(a, (int, float)) or isinstance(b, (int, float)) else ka == kb
+            for a, b, ka, kb in zip(gr, wr, gk, wk)
+        )
+        assert same, (gk, wk)
