@@ -24,7 +24,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -289,12 +289,17 @@ def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_p
     following = known.withColumn("_next", F.lead("_seg").over(Window.partitionBy("uuid").orderBy("_seg")))
     nxt = following.join(touched, ["uuid", "_seg"], "left_semi").where(F.col("_next").isNotNull())
     affected = touched.unionByName(nxt.select("uuid", F.col("_next").alias("_seg"))).distinct()
+    affected = affected.persist(StorageLevel.MEMORY_AND_DISK)
     bounds = affected.agg(F.min("_seg").alias("lo"), F.max("_seg").alias("hi")).first()
     if bounds["lo"] is None:
+        affected.unpersist()
         return
     span = (int(bounds["lo"]) * SEGMENT_SECONDS, (int(bounds["hi"]) + 1) * SEGMENT_SECONDS - 1)
     clean = current_readings(spark, readings_path, subjects=affected.select("uuid"), eventid_range=span)
+    # The batch's working set (readings of the affected days) feeds the index,
+    # the carries and the alerts; it is kept for the duration of this batch.
     rows = clean.withColumn("_seg", _segment()).join(affected, ["uuid", "_seg"], "left_semi")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     fresh = rows.where(F.col("battery_level").isNotNull()).groupBy("uuid", "_seg").agg(
         F.max_by("battery_level", "eventid").alias("last_battery")
     )
@@ -313,6 +318,8 @@ def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_p
         alerts.withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite").partitionBy("uuid").parquet(f"{alerts_path}/batch={batch_id}")
     )
+    rows.unpersist()
+    affected.unpersist()
 
 
 def low_battery_alert_stream_job(
