@@ -45,6 +45,13 @@ def _surveys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return responses, interviews
 
 
+def prevalence_report_of(responses: DataFrame, interviews: DataFrame) -> DataFrame:
+    """The prevalence report for survey tables read any way (CSV, JSON, Parquet)."""
+    return prevalence_breakdowns(
+        linked_strata(distinct_records(responses, "response_id"), distinct_records(interviews, "interview_id"))
+    )
+
+
 def prevalence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship report: prevalence over linked pairs by race, sex and age band.
 

@@ -94,3 +94,15 @@ def test_scan_subjects_from_partition_folders_and_file_names(spark, tmp_path):
         pq.write_table(pa.table({"eventid": list(range(n)), "latitude": [2.0] * n}), str(by_name / f"{uuid}.features.parquet"))
     df = scan_subjects(spark, str(by_name), schema)
     assert sorted((r["uuid"], r["count"]) for r in df.groupBy("uuid").count().collect()) == [("CCC", 1), ("DDD", 4)]
+
+
+def test_report_from_csv_and_json_exports(spark, odd, tmp_path):
+    from cohortkit.plans.surveys import prevalence_report, prevalence_report_of
+
+    write_table(read_interviews(spark, odd), str(tmp_path / "i"), fmt="csv")
+    write_table(read_responses(spark, odd), str(tmp_path / "r"), fmt="json")
+    i = scan_csv(spark, str(tmp_path / "i"), schema=INTERVIEW_SCHEMA)
+    r = scan_json(spark, str(tmp_path / "r"), schema=RESPONSE_SCHEMA)
+    got = sorted(tuple(x) for x in prevalence_report_of(r, i).collect())
+    want = sorted(tuple(x) for x in prevalence_report(spark, odd).collect())
+    assert got == want
