@@ -66,6 +66,21 @@ def current_readings(
     return latest_readings(stored).select(*READING_COLUMNS)
 
 
+def compact_readings(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Write the table's current content (one row per reading) to ``out_path``,
+    partitioned by subject, and return it read back. Superseded versions are
+    left behind; readers of ``out_path`` need no version resolution."""
+    current = current_readings(spark, path)
+    (
+        current.repartitionByRange("uuid", "eventid")
+        .sortWithinPartitions("uuid", "eventid")
+        .write.mode("overwrite")
+        .partitionBy("uuid")
+        .parquet(out_path)
+    )
+    return spark.read.schema(READING_SCHEMA).parquet(out_path).select(*READING_COLUMNS)
+
+
 def newer_versions(incoming_clean: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Incoming versions strictly newer than the stored latest of their reading.
 

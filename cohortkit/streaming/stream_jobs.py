@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortkit.functions.missing import nan_to_null
 from cohortkit.operators.dedup import latest_readings, subject_key
-from cohortkit.operators.merge import current_readings, merge_readings, path_exists
+from cohortkit.operators.merge import compact_readings, current_readings, merge_readings, path_exists
 from cohortkit.operators.series import falls_below, last_value_before
 from cohortkit.session import run_folder
 from cohortkit.sources.schemas import READING_SCHEMA
@@ -94,11 +94,12 @@ def stream_ingest(
 
 
 def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings table into a clean table and return its current content."""
+    """Stream the readings table into a clean table, then write its current
+    content (one row per reading) as a compacted table and return that."""
     base = run_folder(spark, "readings_stream_ingest")
     target = os.path.join(base, "readings")
     stream_ingest(spark, table_path(data_dir, "sensor_readings"), target, os.path.join(base, "checkpoint"))
-    return current_readings(spark, target)
+    return compact_readings(spark, target, os.path.join(base, "current"))
 
 
 # ---------------------------------------------------------------- hourly summary
