@@ -26,9 +26,7 @@ def shared_root(spark: SparkSession) -> str:
     be present; only a local-mode session without it gets a fresh folder of its
     own (this is what unit tests and laptop runs see).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -37,7 +35,6 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder when running on a cluster"
         )
     root = tempfile.mkdtemp(prefix="cohortkit-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
