@@ -11,6 +11,7 @@ as NULL. Ordered jobs work on day segments of each subject, see
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ def dropout(c_lat: str = "latitude", c_batt: str = "battery_level") -> Column:
 
 
 def event_day(order: str = "eventid") -> Column:
-    """UTC calendar day of an eventid read as Unix seconds."""
-    return F.to_date(F.timestamp_seconds(F.col(order)))
+    """UTC calendar day of an eventid read as Unix seconds (any session time zone)."""
+    return F.date_from_unix_date(F.floor(F.col(order) / 86400).cast("int"))
 
 
 def write_readings(clean: DataFrame, path: str) -> None:
@@ -85,11 +86,17 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_CUTOFF = "2016-07-01 00:00:00"
 
 
+def utc_seconds(text: str) -> int:
+    """Unix seconds of a 'YYYY-MM-DD HH:MM:SS' time read as UTC."""
+    when = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
+    return int(when.timestamp())
+
+
 def upsert_readings(spark: SparkSession, data_dir: str, target: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
     """Build a readings table from rows that arrived before ``cutoff`` (UTC), then
     merge the rows that arrived later; return the table's current content."""
     raw = read_readings(spark, data_dir)
-    t = F.to_timestamp(F.lit(cutoff))
+    t = F.timestamp_seconds(F.lit(utc_seconds(cutoff)))
     merge_readings(raw.where(F.col("ingested_at") < t), target)
     merge_readings(raw.where(F.col("ingested_at") >= t), target)
     return current_readings(spark, target)

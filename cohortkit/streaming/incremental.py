@@ -13,6 +13,7 @@ in one job. A rerun with no new batch does nothing.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +28,17 @@ INTERVIEW_COLUMNS = [f.name for f in INTERVIEW_SCHEMA.fields]
 
 def month_batch(ts: str = "received_at") -> Column:
     """Batch label of a record: the UTC calendar month of its delivery."""
-    return F.date_format(F.col(ts), "yyyy-MM")
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+    return F.date_format(utc_day, "yyyy-MM")
 
 
 def _in_month(label: str, ts: str = "received_at") -> Column:
     """Range filter on the delivery time for one month label (pushed to the scan)."""
     year, month = (int(x) for x in label.split("-"))
-    nxt = f"{year + month // 12:04d}-{month % 12 + 1:02d}"
-    start = F.to_timestamp(F.lit(f"{label}-01 00:00:00"))
-    end = F.to_timestamp(F.lit(f"{nxt}-01 00:00:00"))
+    first = datetime(year, month, 1, tzinfo=timezone.utc)
+    after = datetime(year + month // 12, month % 12 + 1, 1, tzinfo=timezone.utc)
+    start = F.timestamp_seconds(F.lit(int(first.timestamp())))
+    end = F.timestamp_seconds(F.lit(int(after.timestamp())))
     return (F.col(ts) >= start) & (F.col(ts) < end)
 
 

@@ -214,3 +214,19 @@ def test_orphans_and_summary(spark, tmp_path):
     assert summary[" known-1 "]["n_readings"] == 3 and summary[" known-1 "]["gender_group"] == "female"
     assert summary[" known-1 "]["system_group"] == "ios"
     assert summary["NO-READINGS"]["n_readings"] == 0 and summary["NO-READINGS"]["system_group"] is None
+
+
+def test_days_are_utc_in_any_session_time_zone(spark, generated):
+    folder, df = generated
+    want = (
+        df[df["latitude"].isna() & (df["battery_level"] < 0.2)]
+        .assign(day=lambda d: pd.to_datetime(d["eventid"], unit="s").dt.date)
+        .groupby(["uuid", "day"]).size().to_dict()
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = {(r["uuid"], r["day"]): r["n_dropout"] for r in jobs.dropout_by_day(spark, folder).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
