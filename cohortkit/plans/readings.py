@@ -134,6 +134,22 @@ def dropout_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("share", F.col("n_dropout") / F.col("n_readings"))
 
 
+def subject_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject and UTC day: readings, distinct hours with a reading, and the
+    share of readings with a location fix.
+
+    One grouped aggregate over clean readings; the distinct hours of a group
+    are at most 24, so the distinct count stays small per group.
+    """
+    clean = readings(spark, data_dir)
+    hour = F.floor(F.col("eventid") / 3600)
+    return clean.groupBy("uuid", event_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count_distinct(hour).alias("n_hours"),
+        (F.count("latitude") / F.count(F.lit(1))).alias("share_with_location"),
+    )
+
+
 def dropout_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject and UTC day with any dropout: dropout and all readings that day."""
     clean = readings(spark, data_dir)

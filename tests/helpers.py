@@ -48,6 +48,8 @@ def _norm(v):
         return pd.Timestamp(v.astimezone(_dt.timezone.utc).replace(tzinfo=None))
     if hasattr(v, "year") and hasattr(v, "hour"):
         return pd.Timestamp(v)
+    if hasattr(v, "year") and hasattr(v, "isoformat"):
+        return pd.Timestamp(v)
     return v
 
 
