@@ -270,14 +270,27 @@ def compare_imputations(spark: SparkSession, data_dir: str, corrected: bool = Fa
     return ImputationComparison(profile, raw_hist, p, imputed, hists, _method_tests(p, fills, nm))
 
 
+def write_comparison(result: ImputationComparison, folder: str) -> None:
+    """Write the comparison's side tables (null profile, raw histogram, imputed
+    columns and their histograms) as Parquet under ``folder``."""
+    for name in ["null_profile", "raw_histogram", "imputed", "imputed_histograms"]:
+        getattr(result, name).write.mode("overwrite").parquet(os.path.join(folder, name))
+
+
 def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """t-tests of mean, median and random imputation (sentinel-summed mean, range with the sentinel)."""
-    return compare_imputations(spark, data_dir).tests
+    """t-tests of mean, median and random imputation (sentinel-summed mean, range
+    with the sentinel); the side tables are written under the shared folder."""
+    result = compare_imputations(spark, data_dir)
+    write_comparison(result, run_folder(spark, "imputation_comparison"))
+    return result.tests
 
 
 def imputation_comparison_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """t-tests of the three imputations with sentinels kept out of the fills."""
-    return compare_imputations(spark, data_dir, corrected=True).tests
+    """t-tests of the three imputations with sentinels kept out of the fills; the
+    side tables are written under the shared folder."""
+    result = compare_imputations(spark, data_dir, corrected=True)
+    write_comparison(result, run_folder(spark, "imputation_comparison_corrected"))
+    return result.tests
 
 
 def missingness_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,3 +115,17 @@ def test_nan_null_and_untidy_text(spark, tmp_path):
     assert groups["B"]["gender_group"] == "male" and groups["B"]["imputed_mean"] == 3.0
     hist = jobs.histogram(spark, folder).collect()
     assert sum(r["n"] for r in hist) == 4 and len(hist) == 10
+
+
+def test_comparison_side_tables(spark, sixty, tmp_path):
+    result = jobs.compare_imputations(spark, sixty)
+    jobs.write_comparison(result, str(tmp_path))
+    raw = spark.read.parquet(str(tmp_path / "raw_histogram")).collect()
+    assert len(raw) == 10 and sum(r["n"] for r in raw) == 60
+    hists = spark.read.parquet(str(tmp_path / "imputed_histograms")).collect()
+    per_series = {}
+    for r in hists:
+        per_series[r["series"]] = per_series.get(r["series"], 0) + r["n"]
+    assert per_series == {"mean": 60, "median": 60, "random": 60, "normal": 60}
+    profile = {(r["table_name"], r["column_name"]): r["has_missing"] for r in spark.read.parquet(str(tmp_path / "null_profile")).collect()}
+    assert profile[("study_participants", "perceived_average_screen_time")] is False
