@@ -347,37 +347,45 @@ def responses_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
-def diabetes_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic model of case status on sex, age band and race, scored per stratum.
-
-    The model is fitted on distinct interviews with a complete stratum (Spark ML
-    runs the optimisation as distributed aggregates). Each response stratum then
-    gets the modelled probability, its response count and the expected number
-    of cases among its responses, next to the observed interview prevalence.
-    """
-    responses, interviews = _surveys(spark, data_dir)
-    train = interviews.select(
+def risk_training_rows(interviews: DataFrame) -> DataFrame:
+    """Interviews with a complete stratum in response-survey codes and a 0/1 label."""
+    return interviews.select(
         F.col("SEX").cast("double").alias("SEX"),
         age_band("AGE_P").cast("double").alias("_AGEG5YR"),
         race_code("HISPAN_I", "MRACBPI2").cast("double").alias("_IMPRACE"),
         case_flag("DIBEV1").cast("double").alias("label"),
-    ).where(
-        F.col("SEX").isin(1.0, 2.0)
-        & F.col("_AGEG5YR").between(1, 13)
-        & F.col("_IMPRACE").between(1, 6)
-    )
+    ).where(_complete_stratum())
+
+
+def _complete_stratum():
+    return F.col("SEX").isin(1.0, 2.0) & F.col("_AGEG5YR").between(1, 13) & F.col("_IMPRACE").between(1, 6)
+
+
+def fit_risk_model(train: DataFrame):
+    """Logistic regression of ``label`` on one-hot sex, age band and race.
+
+    Spark ML runs each optimisation step as a distributed aggregate over the
+    training rows.
+    """
     encoder = OneHotEncoder(
         inputCols=STRATUM, outputCols=["_sex_v", "_age_v", "_race_v"], handleInvalid="keep"
     )
     assembler = VectorAssembler(inputCols=["_sex_v", "_age_v", "_race_v"], outputCol="features")
-    model = Pipeline(
-        stages=[encoder, assembler, LogisticRegression(maxIter=50, regParam=0.0)]
-    ).fit(train)
-    strata = response_strata(responses).where(
-        F.col("SEX").isin(1.0, 2.0)
-        & F.col("_AGEG5YR").between(1, 13)
-        & F.col("_IMPRACE").between(1, 6)
-    )
+    return Pipeline(stages=[encoder, assembler, LogisticRegression(maxIter=100, regParam=0.0)]).fit(train)
+
+
+def diabetes_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model of case status on sex, age band and race, scored per stratum.
+
+    The model is fitted on distinct interviews with a complete stratum. Each
+    response stratum then gets the modelled probability, its response count
+    and the expected number of cases among its responses, next to the observed
+    interview prevalence.
+    """
+    responses, interviews = _surveys(spark, data_dir)
+    train = risk_training_rows(interviews)
+    model = fit_risk_model(train)
+    strata = response_strata(responses).where(_complete_stratum())
     observed = train.groupBy(*STRATUM).agg(
         F.count(F.lit(1)).alias("n_interviews"), F.avg("label").alias("observed_prevalence")
     )

@@ -102,3 +102,20 @@ def test_copies_count_once_and_nulls_never_link(spark, scratch):
     weighted = surveys.weighted_prevalence_by_race(spark, folder).collect()
     assert [(x["_IMPRACE"], x["weight_total"], x["prevalence"]) for x in weighted] == [(1.0, 4.0, 0.5)]
     assert surveys.survey_linkage(spark, folder).count() == 4
+
+
+def test_risk_model_is_calibrated_on_its_training_rows(spark, odd):
+    from pyspark.ml.functions import vector_to_array
+
+    from cohortkit.sources.tables import read_interviews
+
+    scored = surveys.diabetes_risk_model(spark, odd).collect()
+    assert scored and all(0.0 < r["predicted_risk"] < 1.0 for r in scored)
+    # An unregularised logistic fit with an intercept predicts, in total, as many
+    # cases as it was trained on.
+    train = surveys.risk_training_rows(read_interviews(spark, odd).dropDuplicates(["interview_id"]))
+    model = surveys.fit_risk_model(train)
+    totals = model.transform(train).agg(
+        F.sum(vector_to_array("probability")[1]).alias("predicted"), F.sum("label").alias("observed")
+    ).first()
+    assert abs(totals["predicted"] - totals["observed"]) < 1e-3 * max(totals["observed"], 1)
