@@ -5,9 +5,12 @@ scalar subquery (one struct), so no join and no driver round trip is needed;
 with ``by`` columns they come from a grouped aggregate joined back on the
 group (a small table, one row per group).
 
-The exact median keeps one count per distinct value (Spark's ``percentile``
-buffer), merged map-side, so its memory follows the number of distinct values,
-not rows.
+Medians are exact. By default they use Spark's ``median`` (one count per
+distinct value, merged map-side), which suits small tables such as the
+participant table; ``median="bounded"`` switches to
+:func:`cohortkit.operators.quantiles.exact_median`, which ranks only a
+sketch-bracketed slice of each group and suits groups with very many distinct
+values.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.missing import is_sentinel, nan_to_null, replace_sentinel
+from cohortkit.operators.quantiles import exact_median
 
 
 def _col(c: Column | str) -> Column:
@@ -32,7 +36,8 @@ def fill_aggregates(value: Column | str, sentinel: float = -1.0) -> list[Column]
 
     - ``fill_mean_summed``: sum of all values, sentinels included, over the
       number of non-sentinel values (biased low when sentinels are present).
-    - ``fill_mean`` / ``fill_median``: mean and exact median of observed values.
+    - ``fill_mean``: mean of observed values (the exact median is added by
+      :func:`fill_statistics`).
     - ``min_value`` / ``max_value``: range with sentinels; ``observed_*`` without.
     """
     v = nan_to_null(_col(value))
@@ -44,7 +49,6 @@ def fill_aggregates(value: Column | str, sentinel: float = -1.0) -> list[Column]
         F.count(obs).alias("n_observed"),
         F.try_divide(F.sum(v), F.count(v) - F.count_if(sent)).alias("fill_mean_summed"),
         F.avg(obs).alias("fill_mean"),
-        F.median(obs).alias("fill_median"),
         F.min(v).alias("min_value"),
         F.max(v).alias("max_value"),
         F.min(obs).alias("observed_min"),
@@ -52,10 +56,26 @@ def fill_aggregates(value: Column | str, sentinel: float = -1.0) -> list[Column]
     ]
 
 
-def fill_statistics(df: DataFrame, value: Column | str, sentinel: float = -1.0, by: list[str] | None = None) -> DataFrame:
-    """One row of fill statistics (per group with ``by``)."""
-    aggs = fill_aggregates(value, sentinel)
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+def observed(value: Column | str, sentinel: float = -1.0) -> Column:
+    """``value`` with NaN and the sentinel as NULL."""
+    v = nan_to_null(_col(value))
+    return F.when(~is_sentinel(v, sentinel), v)
+
+
+def fill_statistics(df: DataFrame, value: Column | str, sentinel: float = -1.0, median: str = "spark") -> DataFrame:
+    """One row of fill statistics, including ``fill_median`` (exact median of
+    observed values, NULL when there is none).
+
+    ``median`` is ``"spark"`` (Spark's exact median) or ``"bounded"``
+    (:func:`cohortkit.operators.quantiles.exact_median`).
+    """
+    obs = observed(value, sentinel)
+    if median == "bounded":
+        m = exact_median(df, obs).select("median").scalar()
+        return df.agg(*fill_aggregates(value, sentinel)).withColumn("fill_median", m)
+    if median != "spark":
+        raise ValueError("median must be 'spark' or 'bounded'")
+    return df.agg(*fill_aggregates(value, sentinel), F.median(obs).alias("fill_median"))
 
 
 def as_scalar(one_row: DataFrame) -> Column:
@@ -81,7 +101,12 @@ def flag_above(x: Column, center: Column, spread: Column, k: float = 1.0) -> Col
 
 
 def impute_by_group(
-    df: DataFrame, value: str, group: Column, sentinel: float = -1.0, keep: list[str] | None = None
+    df: DataFrame,
+    value: str,
+    group: Column,
+    sentinel: float = -1.0,
+    keep: list[str] | None = None,
+    median: str = "spark",
 ) -> DataFrame:
     """Mean and median imputation within groups (NULL groups form one group).
 
@@ -90,10 +115,19 @@ def impute_by_group(
     """
     keep = keep or []
     labelled = df.select(*keep, group.alias("_group"), nan_to_null(F.col(value)).alias("_v"))
-    stats = labelled.groupBy("_group").agg(
-        F.avg(F.when(~is_sentinel("_v", sentinel), F.col("_v"))).alias("_mean"),
-        F.median(F.when(~is_sentinel("_v", sentinel), F.col("_v"))).alias("_median"),
-    ).withColumnRenamed("_group", "_g")
+    obs = observed("_v", sentinel)
+    if median == "bounded":
+        means = labelled.groupBy("_group").agg(F.avg(obs).alias("_mean"))
+        medians = exact_median(labelled, obs, ["_group"]).select(
+            F.col("_group").alias("_gm"), F.col("median").alias("_median")
+        )
+        stats = means.join(medians, means["_group"].eqNullSafe(medians["_gm"]), "left").select(
+            F.col("_group").alias("_g"), "_mean", "_median"
+        )
+    else:
+        stats = labelled.groupBy("_group").agg(
+            F.avg(obs).alias("_mean"), F.median(obs).alias("_median")
+        ).withColumnRenamed("_group", "_g")
     joined = labelled.join(stats, labelled["_group"].eqNullSafe(stats["_g"]), "left")
     return joined.select(
         *keep,
