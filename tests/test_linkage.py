@@ -13,7 +13,7 @@ from cohortkit.plans import surveys
 from tests.tables import ts, write_tables
 
 INTERVIEW_ROWS = [
-    # SEX, MRACBPI2, HISPAN_I, AGE_P, DIBEV1 of five delivered interviews
+    # SEX, MRACBPI2, HISPAN_I, AGE_P, DIBEV1 of five sample interviews (a fixed example)
     (2, 1, 12, 65, 2),
     (1, 1, 12, 19, 2),
     (1, 1, 12, 45, 2),
@@ -21,7 +21,7 @@ INTERVIEW_ROWS = [
     (1, 1, 0, 40, 2),
 ]
 RESPONSE_ROWS = [
-    # SEX, _AGEG5YR, _IMPRACE, _LLCPWT of five delivered responses
+    # SEX, _AGEG5YR, _IMPRACE, _LLCPWT of five sample responses (a fixed example)
     (2.0, 11.0, 1.0, 79.4259469451),
     (1.0, 10.0, 1.0, 89.6945803304),
     (1.0, 11.0, 1.0, 440.1213761783),
@@ -81,6 +81,7 @@ def test_stratum_counts_include_one_sided_strata(spark):
 
 
 def test_copies_count_once_and_nulls_never_link(spark, scratch):
+    # Made-up survey records: copies, NULL codes, a NaN age band, a NULL weight.
     when = ts(1.5e9)
     interviews = [
         dict(interview_id=1, SRVY_YR=2015, SEX=2, MRACBPI2=1, HISPAN_I=12, AGE_P=47, DIBEV1=1, received_at=when),

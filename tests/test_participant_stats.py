@@ -18,6 +18,7 @@ PERCEIVED = [
 
 @pytest.fixture(scope="module")
 def sixty(tmp_path_factory):
+    # Made-up participants around the screen-time column above.
     folder = str(tmp_path_factory.mktemp("sixty"))
     rows = [
         dict(uuid=f"P{i:03d}", age=20 + i % 20, gender="male" if i % 3 else "female",

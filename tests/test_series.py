@@ -41,6 +41,8 @@ def test_worked_series_across_days(spark, tmp_path):
 
 
 def make_readings(seed=7):
+    """Made-up readings over many days: copies, re-sent corrections, lower-case
+    ids, NaN, a one-reading subject and a subject that never has a location."""
     rnd = random.Random(seed)
     rows = []
     for s in range(6):
