@@ -39,3 +39,13 @@ def test_ordered_jobs_shuffle_readings_once(spark, odd):
         df.collect()
         final = plan(df).split("== Initial Plan ==")[0]
         assert "ReusedExchange" in final, job.__name__
+
+
+def test_reading_jobs_never_use_a_single_partition(spark, odd):
+    for job in [readings.gap_fill_comparison, readings.activity_sessions, readings.location_gap_runs,
+                readings.low_battery_alerts, readings.histogram_by_subject, readings.subject_summary,
+                readings.missingness_by_subject, readings.approx_battery_quantiles, readings.dropout_by_day]:
+        df = job(spark, odd)
+        df.collect()
+        final = plan(df).split("== Initial Plan ==")[0]
+        assert "SinglePartition" not in final, job.__name__
