@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.missing import text_group
 from cohortkit.operators.dedup import latest_readings, reading_keys
 from cohortkit.operators.histogram import histogram
+from cohortkit.operators.iterative import iterative_impute
 from cohortkit.operators.merge import current_readings, merge_readings
 from cohortkit.operators.profile import (
     completeness as completeness_of,
@@ -250,6 +251,24 @@ def low_battery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FRACTIONS = ["battery_level", "screen_brightness", "is_active", "is_plugged_ac"]
+
+
+def iterative_sensor_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing sensor features by iterated regressions on the other features.
+
+    Over clean readings, every feature starts at its mean and is re-fitted
+    from the other nine each round until no fill moves by more than 1e-4 (at
+    most ten rounds). Fractions and flags are clipped to [0, 1] afterwards.
+    ``rounds`` reports how many rounds ran.
+    """
+    result = iterative_impute(readings(spark, data_dir), READING_FEATURES, ["uuid", "eventid"])
+    clipped = result.table.withColumns(
+        {c: F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col(c))) for c in FRACTIONS}
+    )
+    return clipped.withColumn("rounds", F.lit(result.rounds))
+
+
 def histogram_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten equal-width battery bins per subject over the subject's own range."""
     return histogram(readings(spark, data_dir), "battery_level", bins=10, by=["uuid"])
