@@ -359,6 +359,30 @@ def read_alerts(spark: SparkSession, state_path: str) -> DataFrame:
     )
 
 
+def compact_alert_state(spark: SparkSession, state_path: str, new_state_path: str) -> None:
+    """Rewrite the current segment index and alerts as one base version
+    (batch -1) under ``new_state_path``.
+
+    Later micro-batches have higher batch ids, so a stream continued on the
+    new folder resolves versions exactly as before; the old folder is left
+    for the caller to retire.
+    """
+    segments, alerts = f"{state_path}/segments", f"{state_path}/alerts"
+    if not path_exists(spark, segments):
+        return
+    seg_log = spark.read.schema(SEGMENT_LOG).parquet(segments)
+    current = seg_log.join(_latest_version(seg_log), ["uuid", "_seg", "batch"], "left_semi")
+    current.withColumn("batch", F.lit(-1).cast("long")).write.mode("overwrite").partitionBy("uuid").parquet(
+        f"{new_state_path}/segments/batch=-1"
+    )
+    if path_exists(spark, alerts):
+        log = spark.read.schema(ALERT_LOG).parquet(alerts)
+        live = log.join(_latest_version(seg_log), ["uuid", "_seg", "batch"], "left_semi")
+        live.withColumn("batch", F.lit(-1).cast("long")).write.mode("overwrite").partitionBy("uuid").parquet(
+            f"{new_state_path}/alerts/batch=-1"
+        )
+
+
 def low_battery_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts each time a subject's battery falls below 20%, from the readings stream."""
     base = run_folder(spark, "low_battery_alert_stream")

@@ -113,13 +113,17 @@ def test_alert_stream_matches_batch(spark, tmp_path):
     source = tmp_path / "src"
     source.mkdir()
     readings_path, state, ck = str(tmp_path / "r"), str(tmp_path / "state"), str(tmp_path / "ck")
-    for chunk in (parts[:3], parts[3:]):
+    compacted = str(tmp_path / "state2")
+    for chunk, where in ((parts[:3], state), (parts[3:], compacted)):
+        if where == compacted:
+            stream_jobs.compact_alert_state(spark, state, compacted)
         for p in chunk:
             pq.write_table(pq.read_table(p), str(source / os.path.basename(p)))
-        stream_jobs.low_battery_alert_stream_job(spark, str(source), readings_path, state, ck, max_files_per_trigger=1)
+        stream_jobs.low_battery_alert_stream_job(spark, str(source), readings_path, where, ck, max_files_per_trigger=1)
     want = _key_rows(low_battery_alerts(spark, folder))
     assert len(want) > 10
-    assert _key_rows(stream_jobs.read_alerts(spark, state)) == want
+    # The second run continued on the compacted state of the first.
+    assert _key_rows(stream_jobs.read_alerts(spark, compacted)) == want
 
 
 def test_incremental_load_resumes(spark, odd, tmp_path):
