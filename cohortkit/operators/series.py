@@ -8,7 +8,8 @@ segments (the UTC day of the event, column ``_seg``, see
 partition at 86,400 rows whatever the data size:
 
 1. Windows partitioned by ``(uuid, _seg)`` compute each value inside its segment.
-2. A small summary (one row per subject-day) is aggregated from that result.
+2. A small summary (one row per subject-day) is aggregated from the segment's
+   rows (from the windowed rows where it needs in-segment values).
 3. Windows over the summary, partitioned by subject and ordered by segment,
    carry values across segment boundaries (last known value before the
    segment, first known value after it, running offsets).
@@ -16,8 +17,11 @@ partition at 86,400 rows whatever the data size:
 
 The summary has one row per subject-day, so it is orders of magnitude smaller
 than the readings. Every segment has its summary row, so the join back is an
-inner join: both branches then read the same shuffle of the readings (Spark
-reuses the exchange) and the readings keep their partitioning.
+inner join, and the summary is made to read the same columns as the rows
+(:func:`_keep_same_columns`): both branches then read one shuffle of the
+readings (Spark reuses the exchange) and the readings keep their partitioning.
+Pass only the columns a job uses: every input column is carried through both
+branches.
 """
 
 from __future__ import annotations
