@@ -29,7 +29,7 @@ JOB_NAMES = [
     "interviews_incremental_load", "readings_stream_ingest", "readings_hourly_stream",
     "low_battery_alert_stream",
     "weighted_prevalence_report", "prevalence_by_year", "quarantine_summary", "dropout_by_system",
-    "subject_day_coverage", "iterative_sensor_imputation",
+    "subject_day_coverage", "iterative_sensor_imputation", "imputation_comparison_by_group",
 ]
 
 

@@ -337,6 +337,40 @@ def imputation_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("uuid", F.col("_group").alias("gender_group"), "imputed_mean", "imputed_median")
 
 
+def imputation_comparison_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median imputation within gender groups, each imputed group
+    t-tested against the seeded normal sample (normal sample first).
+
+    One row per (gender_group, method): the group's fill value, its number of
+    participants and the pooled-variance t-test; NULL where undefined.
+    """
+    p = _complete(spark, data_dir)
+    g = text_group("gender")
+    obs = F.when(~is_sentinel(V, SENTINEL), nan_to_null(V))
+    fills = p.groupBy(g.alias("gender_group")).agg(F.avg(obs).alias("_mean"), F.median(obs).alias("_median"))
+    imputed = impute_by_group(p, V, g, SENTINEL, keep=["uuid"]).withColumnRenamed("_group", "gender_group")
+    m = imputed.groupBy("gender_group").agg(
+        *moments(F.col("imputed_mean"), "a_"), *moments(F.col("imputed_median"), "b_")
+    )
+    joined = m.join(fills, m["gender_group"].eqNullSafe(fills["gender_group"]), "inner").drop(fills["gender_group"])
+    nm = _normal_moments(spark)
+    rows = []
+    for method, prefix, fill in [("mean", "a_", "_mean"), ("median", "b_", "_median")]:
+        t = pooled_t(
+            nm["n"], nm["mean"], nm["var"], F.col(f"{prefix}n"), F.col(f"{prefix}mean"), F.col(f"{prefix}var")
+        )
+        rows.append(
+            F.struct(
+                F.lit(method).alias("method"),
+                F.col(fill).alias("fill_value"),
+                F.col(f"{prefix}n").alias("n2"),
+                t["t_statistic"].alias("t_statistic"),
+                t["p_value"].alias("p_value"),
+            )
+        )
+    return joined.select("gender_group", F.inline(F.array(*rows)))
+
+
 def chi_square_missing_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of non-response on v across phone systems."""
     p = read_participants(spark, data_dir)
