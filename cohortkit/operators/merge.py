@@ -98,11 +98,11 @@ def newer_versions(incoming_clean: DataFrame, stored: DataFrame | None) -> DataF
     ).drop("_stored_at")
 
 
-def merge_readings(raw_incoming: DataFrame, path: str) -> int | None:
+def merge_readings(raw_incoming: DataFrame, path: str) -> None:
     """Merge raw incoming rows (any casing, copies, NaN) into the table at ``path``.
 
-    Returns nothing useful to callers beyond side effects; the appended rows are
-    the latest incoming version of each reading that beats the stored one.
+    Appends, for each incoming reading, its latest incoming version when that
+    is newer than the stored one; creates the table when there is none.
     """
     spark = raw_incoming.sparkSession
     incoming = latest_readings(raw_incoming).select(*READING_COLUMNS)
@@ -114,4 +114,3 @@ def merge_readings(raw_incoming: DataFrame, path: str) -> int | None:
         .partitionBy("uuid")
         .parquet(path)
     )
-    return None
