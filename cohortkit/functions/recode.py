@@ -80,9 +80,10 @@ def age_band(age: Column | str) -> Column:
     """Five-year age band code of an age in years (truncated to an integer).
 
     18-24 -> 1, 25-29 -> 2, ... 75-79 -> 12, 80 and over -> 13, 7-9 -> 14,
-    anything else -> -1, NULL -> NULL.
+    anything else -> -1, NULL -> NULL (also NaN or values beyond the integer
+    range, which cannot be truncated).
     """
-    a = _col(age).cast("int")
+    a = _col(age).try_cast("int")
     return (
         F.when(a.isNull(), F.lit(None))
         .when(a >= 80, F.lit(13))

@@ -28,7 +28,7 @@ def pooled_t(n1: Column, mean1: Column, var1: Column, n2: Column, mean2: Column,
     """
     dof = (n1 + n2 - 2).cast("long")
     pooled = F.try_divide((n1 - 1) * var1 + (n2 - 1) * var2, dof.cast("double"))
-    se = F.sqrt(pooled * (F.lit(1.0) / n1 + F.lit(1.0) / n2))
+    se = F.sqrt(pooled * (F.try_divide(F.lit(1.0), n1) + F.try_divide(F.lit(1.0), n2)))
     t = F.when((dof > 0) & (se > 0), F.try_divide(mean1 - mean2, se))
     return {
         "dof": dof.alias("dof"),

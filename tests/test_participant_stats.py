@@ -130,3 +130,16 @@ def test_comparison_side_tables(spark, sixty, tmp_path):
     assert per_series == {"mean": 60, "median": 60, "random": 60, "normal": 60}
     profile = {(r["table_name"], r["column_name"]): r["has_missing"] for r in spark.read.parquet(str(tmp_path / "null_profile")).collect()}
     assert profile[("study_participants", "perceived_average_screen_time")] is False
+
+
+def test_empty_sample_gives_null_test(spark, tmp_path):
+    # Made-up participants: only women, so the male sample is empty.
+    rows = [
+        dict(uuid=f"F{i}", age=30, gender="female", system="iOS", hours_in_study=5,
+             perceived_average_screen_time=2.0 + i, actual_average_screen_time=1.0 + i)
+        for i in range(4)
+    ]
+    folder = write_tables(str(tmp_path), study_participants=rows)
+    r = one(jobs.ttest_screen_time_by_gender(spark, folder))
+    assert (r["n1"], r["n2"]) == (4, 0)
+    assert r["t_statistic"] is None and r["p_value"] is None

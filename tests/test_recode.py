@@ -68,6 +68,8 @@ def test_age_band_truncates_fractions(spark):
     df = spark.createDataFrame([(6.0,), (7.0,), (9.0,), (10.0,), (17.0,), (18.0,), (24.0,), (24.9,), (25.0,), (79.0,), (80.0,), (120.0,)], "a DOUBLE")
     got = [r[0] for r in df.select(age_band("a")).collect()]
     assert got == [-1, 14, 14, -1, -1, 1, 1, 1, 2, 12, 13, 13]
+    odd = spark.createDataFrame([(float("nan"),), (1e12,), (-1e12,)], "a DOUBLE")
+    assert [r[0] for r in odd.select(age_band("a")).collect()] == [None, None, None]
 
 
 def test_case_flag(spark):
