@@ -26,6 +26,10 @@ BAND_COLUMN = "agep_to_ageg5yr"
 
 RaceRule = Callable[[Column, Column], Column]
 
+# Pair counts are products of stratum sizes; they are summed as exact decimals
+# so that a very large stratum cannot overflow 64-bit arithmetic.
+PAIRS = "decimal(38,0)"
+
 
 def harmonize(interviews: DataFrame, race_rule: RaceRule = race_code) -> DataFrame:
     """Add the response survey's race and age-band codes; rename SEX to SEX_1."""
@@ -86,7 +90,7 @@ def stratum_counts(responses: DataFrame, interviews: DataFrame, race_rule: RaceR
         n_resp.alias("n_responses"),
         n_int.alias("n_interviews"),
         F.coalesce(F.col("n_cases"), F.lit(0)).cast("long").alias("n_cases"),
-        (n_resp * n_int).alias("n_pairs"),
+        (n_resp.cast(PAIRS) * n_int).cast("long").alias("n_pairs"),
     )
 
 
@@ -107,8 +111,8 @@ def linked_strata(
     right = interview_strata(interviews, race_rule, extra)
     joined = left.join(right, STRATUM, "inner")
     cols = {
-        "n_pairs": F.col("n_responses") * F.col("n_interviews"),
-        "case_pairs": F.col("n_responses") * F.col("n_cases"),
+        "n_pairs": F.col("n_responses").cast(PAIRS) * F.col("n_interviews"),
+        "case_pairs": F.col("n_responses").cast(PAIRS) * F.col("n_cases"),
     }
     if weight:
         cols["weighted_pairs"] = F.col("n_weighted") * F.col("n_interviews")
@@ -121,7 +125,7 @@ def prevalence(strata: DataFrame, by: list[str]) -> DataFrame:
     """Pair-weighted prevalence per group of linked strata."""
     return strata.groupBy(*by).agg(
         F.sum("n_pairs").cast("long").alias("n_pairs"),
-        F.try_divide(F.sum("case_pairs").cast("double"), F.sum("n_pairs")).alias("prevalence"),
+        F.try_divide(F.sum("case_pairs").cast("double"), F.sum("n_pairs").cast("double")).alias("prevalence"),
     )
 
 
@@ -172,7 +176,7 @@ def prevalence_breakdowns(strata: DataFrame, breakdowns: list[str] = BREAKDOWNS)
         name.alias("breakdown"),
         level.cast("double").alias("level"),
         "n_pairs",
-        F.try_divide(F.col("_cases").cast("double"), F.col("n_pairs")).alias("prevalence"),
+        F.try_divide(F.col("_cases").cast("double"), F.col("n_pairs").cast("double")).alias("prevalence"),
     )
 
 

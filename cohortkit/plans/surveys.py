@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.recode import age_band, case_flag, race_code, race_code_corrected
 from cohortkit.operators.dedup import distinct_records
 from cohortkit.operators.linkage import (
+    PAIRS,
     STRATUM,
     harmonize,
     link_pairs,
@@ -117,8 +118,8 @@ def prevalence_single_key(spark: SparkSession, data_dir: str) -> DataFrame:
     resp_counts = resp.groupBy(*STRATUM).agg(F.count(F.lit(1)).alias("n_responses"))
     strata = resp_counts.join(by_sex, "SEX", "inner").withColumns(
         {
-            "n_pairs": F.col("n_responses") * F.col("n_interviews"),
-            "case_pairs": F.col("n_responses") * F.col("n_cases"),
+            "n_pairs": F.col("n_responses").cast(PAIRS) * F.col("n_interviews"),
+            "case_pairs": F.col("n_responses").cast(PAIRS) * F.col("n_cases"),
         }
     )
     return prevalence_breakdowns(strata)
