@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(JOB_NAMES))
         return 0
+    existing = SparkSession.getActiveSession()
     spark = _session()
     try:
         if args.command == "run":
@@ -75,7 +76,8 @@ def main(argv: list[str] | None = None) -> int:
             result = prevalence_report_of(responses, interviews)
         _emit(result, args.output, args.format, args.show)
     finally:
-        spark.stop()
+        if existing is None:
+            spark.stop()
     return 0
 
 
