@@ -22,6 +22,7 @@ import math
 import os
 import sys
 from collections.abc import Iterator
+from datetime import datetime
 
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
@@ -230,15 +231,34 @@ def run_hourly_stream(spark: SparkSession, source: str, output: str, checkpoint:
     return _run(writer, checkpoint, available_now)
 
 
-def finalize_hourly(spark: SparkSession, source_rows: DataFrame, output: str) -> DataFrame:
+def last_watermark_seconds(query) -> float | None:
+    """Event-time watermark (Unix seconds) used by the query's last micro-batch."""
+    progress = query.lastProgress if query is not None else None
+    mark = (progress or {}).get("eventTime", {}).get("watermark")
+    if not mark:
+        return None
+    when = datetime.strptime(mark.replace("Z", "+0000"), "%Y-%m-%dT%H:%M:%S.%f%z")
+    return when.timestamp()
+
+
+def finalize_hourly(
+    spark: SparkSession, source_rows: DataFrame, output: str, watermark_seconds: float | None = None
+) -> DataFrame:
     """Emitted hours plus, once the input has ended, the hours still open.
 
     At the end of a bounded input no further reading can arrive, so the hours
     that the watermark has not yet closed are final too; they are computed from
-    the same rows in batch.
+    the same rows in batch. An hour is still open only if its lateness limit
+    is not before the last watermark, so with ``watermark_seconds`` only events
+    from the three hours before it onward are read (a filter pushed to the
+    scan) instead of the whole input.
     """
     emitted = spark.read.schema(HOURLY_OUTPUT).parquet(output)
-    open_hours = hourly_summary(source_rows).join(emitted, ["uuid", "window_sec"], "left_anti")
+    recent = source_rows
+    if watermark_seconds is not None and watermark_seconds > 0:
+        first_open = int(watermark_seconds) - HOUR - ALLOWED_LATENESS - HOUR
+        recent = source_rows.where(F.col("eventid") >= first_open)
+    open_hours = hourly_summary(recent).join(emitted, ["uuid", "window_sec"], "left_anti")
     return _with_window_start(emitted.unionByName(open_hours))
 
 
@@ -247,8 +267,8 @@ def readings_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_folder(spark, "readings_hourly_stream")
     source = table_path(data_dir, "sensor_readings")
     output = os.path.join(base, "hourly")
-    run_hourly_stream(spark, source, output, os.path.join(base, "checkpoint"))
-    return finalize_hourly(spark, read_readings(spark, data_dir), output)
+    query = run_hourly_stream(spark, source, output, os.path.join(base, "checkpoint"))
+    return finalize_hourly(spark, read_readings(spark, data_dir), output, last_watermark_seconds(query))
 
 
 # ---------------------------------------------------------------- low-battery alerts

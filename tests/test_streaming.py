@@ -79,11 +79,13 @@ def test_hourly_stream_matches_batch(spark, odd, arrivals, tmp_path):
     source = _stage(base, parts, 2, "hourly-src")
     stream_jobs.run_hourly_stream(spark, source, out, ck, max_files_per_trigger=1)
     source = _stage(base, parts, 4, "hourly-src")
-    stream_jobs.run_hourly_stream(spark, source, out, ck, max_files_per_trigger=1)
+    query = stream_jobs.run_hourly_stream(spark, source, out, ck, max_files_per_trigger=1)
     emitted = spark.read.parquet(out)
     keys = emitted.select("uuid", "window_sec")
     assert keys.count() == keys.distinct().count(), "an hour was emitted twice"
-    got = stream_jobs.finalize_hourly(spark, read_readings(spark, odd), out)
+    mark = stream_jobs.last_watermark_seconds(query)
+    assert mark is not None
+    got = stream_jobs.finalize_hourly(spark, read_readings(spark, odd), out, mark)
     want = stream_jobs._with_window_start(stream_jobs.hourly_summary(read_readings(spark, odd)))
     assert _key_rows(got.select("uuid", "window_start", "n_readings", "n_missing_location")) == _key_rows(
         want.select("uuid", "window_start", "n_readings", "n_missing_location")
