@@ -90,10 +90,19 @@ def stream_ingest(
     otherwise it keeps running and the handle is returned.
     """
     stream = read_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda batch, _id: merge_readings(batch, target))
+    writer = stream.writeStream.foreachBatch(lambda batch, _id: _merge_batch(batch, target))
     return _run(writer, checkpoint, available_now)
 
 
+def _merge_batch(batch: DataFrame, target: str) -> None:
+    """Merge one micro-batch; it is read several times, so it is kept while merging."""
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        merge_readings(batch, target)
+    finally:
+        batch.unpersist()
+
+
 def readings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings table into a clean table, then write its current
     content (one row per reading) as a compacted table and return that."""
@@ -302,6 +311,7 @@ def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_p
     touched, plus each one's next segment (whose first alert depends on the
     touched segment's last battery level)."""
     spark = batch.sparkSession
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     merge_readings(batch, readings_path)
     touched = batch.select(subject_key().alias("uuid"), _segment().alias("_seg")).distinct()
     subjects = touched.select("uuid").distinct()
@@ -314,6 +324,7 @@ def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_p
     bounds = affected.agg(F.min("_seg").alias("lo"), F.max("_seg").alias("hi")).first()
     if bounds["lo"] is None:
         affected.unpersist()
+        batch.unpersist()
         return
     span = (int(bounds["lo"]) * SEGMENT_SECONDS, (int(bounds["hi"]) + 1) * SEGMENT_SECONDS - 1)
     clean = current_readings(spark, readings_path, subjects=affected.select("uuid"), eventid_range=span)
@@ -341,6 +352,7 @@ def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_p
     )
     rows.unpersist()
     affected.unpersist()
+    batch.unpersist()
 
 
 def low_battery_alert_stream_job(
