@@ -29,7 +29,7 @@ def histogram(df: DataFrame, value: Column | str, bins: int = 10, by: list[str]
         *by,
         F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
         F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
+    ).where(F.col("_lo").isNotNull()).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
 
     def bin_of(x: Column, lo: Column, w: Column) -> Column:
         return F.least(F.lit(bins), (F.floor((x - lo) / w) + 1).cast("int"))
