@@ -348,6 +348,12 @@ def responses_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+RISK_SCHEMA = (
+    "SEX DOUBLE, _AGEG5YR DOUBLE, _IMPRACE DOUBLE, n_responses BIGINT, predicted_risk DOUBLE, "
+    "n_interviews BIGINT, observed_prevalence DOUBLE, expected_cases DOUBLE"
+)
+
+
 def risk_training_rows(interviews: DataFrame) -> DataFrame:
     """Interviews with a complete stratum in response-survey codes and a 0/1 label."""
     return interviews.select(
@@ -385,6 +391,8 @@ def diabetes_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses, interviews = _surveys(spark, data_dir)
     train = risk_training_rows(interviews)
+    if train.limit(1).count() == 0:
+        return spark.createDataFrame([], RISK_SCHEMA)
     model = fit_risk_model(train)
     strata = response_strata(responses).where(_complete_stratum())
     observed = train.groupBy(*STRATUM).agg(

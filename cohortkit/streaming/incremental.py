@@ -85,7 +85,9 @@ def load_new_batches(
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
-    """The loaded table with its original columns."""
+    """The loaded table with its original columns (empty before any batch)."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], INTERVIEW_SCHEMA)
     return spark.read.parquet(target).select(*INTERVIEW_COLUMNS)
 
 
