@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import language_id, packing, toxicity
+from cohortkit.llm import decontamination, language_id, packing, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").where(~is_held_out()))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", is_held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in phrases of benchmark items, and which items."""
+    found = decontamination.find_contamination(table(spark, data_dir, "documents").select("doc_id", "text"), table(spark, data_dir, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        decontamination.hit_words().alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        decontamination.is_contaminated().alias("contaminated"),
+        "spans",
+    )
