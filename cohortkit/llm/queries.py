@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, language_id, packing, toxicity
+from cohortkit.llm import decontamination, language_id, packing, substring_dedup, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +65,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         decontamination.is_contaminated().alias("contaminated"),
         "spans",
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once passages of 20 words that occur earlier are removed."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return substring_dedup.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
