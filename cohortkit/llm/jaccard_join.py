@@ -28,7 +28,8 @@ from cohortkit.session import ensure_checkpoint_dir
 
 #: Orders besides the first, in which candidates must share a prefix token too.
 FURTHER_ORDERS = 2
-#: Comparisons with one text of each group, before the remaining pairs.
+#: Rounds of comparing the texts that share a token with one of them, before the remaining pairs. Each round
+#: spreads the tokens over four times as many such centres as the last.
 STAR_ROUNDS = 3
 #: Shingles are counted in this many buckets.
 BUCKETS = 1 << 20
@@ -111,11 +112,35 @@ def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | No
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sets, schema)
 
 
+def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the rows of docs with one of ids."""
+    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    return docs.select(F.col("doc_id").cast("bigint"), "text").join(ids.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+
+
+def _own_shingles(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """How many shingles of each node (own) no other of nodes has.
+
+    Near copies that have drifted apart have many shingles of their own, which
+    bounds their similarity to any text without looking at pairs.
+    """
+
+    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for words in batch_words(batch.column(1), lower=True):
+                row, token = _shingles(words, width)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[row + words.first_row]), pa.array(token.view(np.int64))], ["node", "token"])
+
+    found = _texts(docs, nodes).mapInArrow(tokens, "node bigint, token bigint")
+    holders = found.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return nodes.join(own, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of ids whose texts are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").join(ids, "doc_id", "left_semi")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,14 +192,19 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         else:
             now = tokens.withColumn("component", F.col("node"))
         spread = now.groupBy("token").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step))).alias("centre")
+            F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step), F.col("token").bitwiseAND((1 << 2 * step) - 1))).alias("centre")
         )
         open_ = now.join(spread.where("low < high").select("token", "centre"), "token")
         if step < STAR_ROUNDS:
             pairs = open_.where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
         else:
-            left, right = (open_.select("token", F.col("node").alias(s), F.col("component").alias(f"component_{s}")) for s in "ab")
-            pairs = left.join(right, "token").where("a < b AND component_a != component_b")
+            own = _own_shingles(open_.select("node").distinct().checkpoint(), docs, width).join(nodes.select("node", "n_shingles"), "node")
+            own = own.select("node", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("own")).alias("shareable"))
+            open_ = open_.join(own.where(100 * F.col("shareable") >= percent * F.col("size")).checkpoint(), "node")
+            left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "size", "shareable"))) for s in "ab")
+            most = F.least("shareable_a", "shareable_b")
+            pairs = left.join(right, "token").where("node_a < node_b AND component_a != component_b").where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))
+            pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
         passed = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         for c in further:

@@ -12,7 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, language_id, packing, substring_dedup, toxicity
+from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, packing, quality_rules, substring_dedup, toxicity, url_filter
+
+
+#: Which parts of the web are wanted.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +75,28 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once passages of 20 words that occur earlier are removed."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return substring_dedup.remove_repeats(docs).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, tied by links of 85 % common shingles of four words."""
+    return jaccard_join.similar_groups(table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page may be used, by url rules and the standing of its host."""
+    rules = spark.sql("SELECT rule, verdict FROM VALUES " + ", ".join(map(str, URL_RULES)) + " AS t(rule, verdict)")
+    judged = url_filter.judge_pages(table(spark, data_dir, "pages").select("page_id", "url", "html"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality traits of every document, and whether it is kept."""
+    judged = quality_rules.judge_quality(table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = html_extraction.extract_text(pages, html_extraction.fit_extraction(pages))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
