@@ -101,21 +101,29 @@ def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | No
                     for k in range(1 + FURTHER_ORDERS):
                         order = np.lexsort((weight | (mix(token, 31 + k) >> np.uint64(6)), row))
                         chosen = token[order][np.arange(len(row)) - first[row] < length[row]]
-                        values = pa.array(chosen.view(np.int64)) if k == 0 else pa.array((chosen & np.uint64(0x7FFFFFFF)).astype(np.int32))
+                        values = pa.array(chosen.view(np.int64)) if k == 0 else pa.array((chosen & np.uint64(0x7FFF)).astype(np.int16))
                         columns.append(pa.ListArray.from_arrays(offsets, values))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = _SET
     if common is not None:
-        schema += ", prefix array<bigint>" + "".join(f", other{k} array<int>" for k in range(FURTHER_ORDERS))
+        schema += ", prefix array<bigint>" + "".join(f", other{k} array<smallint>" for k in range(FURTHER_ORDERS))
     names = [c.split()[0] for c in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sets, schema)
 
 
-def _texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id and text of the rows of docs with one of ids."""
-    ids = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
-    return docs.select(F.col("doc_id").cast("bigint"), "text").join(ids.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+def _only(rows: DataFrame, key: str, nodes: DataFrame) -> DataFrame:
+    """The rows whose key is one of nodes, picked before anything is shuffled if those are few enough to send."""
+    ids = nodes.select(F.col("node").alias(key))
+    return rows.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, key, "left_semi")
+
+
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    return _only(docs.select(F.col("doc_id").cast("bigint"), "text"), "doc_id", nodes)
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
 
 
 def _own_shingles(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
@@ -140,7 +148,7 @@ def _own_shingles(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of ids whose texts are similar enough."""
-    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    texts = _texts(docs, _ends(pairs))
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,13 +185,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     nodes = nodes.select("of.*", "n_shingles", "set_a", "set_b").checkpoint()
 
     # Of several tokens in the prefixes of the very same nodes, one will do.
-    tokens = nodes.select("node", F.explode("prefix").alias("token"))
+    # One shuffle serves the counts and the join back.
+    tokens = nodes.select("node", F.explode("prefix").alias("token")).repartition("token")
     holders = tokens.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("least"))
     chosen = holders.where("n > 1").groupBy("n", "who", "least").agg(F.min("token").alias("token")).select("token")
     tokens = tokens.join(chosen, "token").checkpoint()
 
     further = [f"other{k}" for k in range(FURTHER_ORDERS)]
-    sides = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in further)) for s in "ab"]
     links = tested = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     for step in range(STAR_ROUNDS + 1):
         if step:
@@ -205,7 +213,9 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             most = F.least("shareable_a", "shareable_b")
             pairs = left.join(right, "token").where("node_a < node_b AND component_a != component_b").where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))
             pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti")
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
+        near = _only(nodes.select("node", "n_shingles", *further), "node", _ends(pairs))
+        sides = [near.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in further)) for s in "ab"]
         passed = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         for c in further:
             passed = passed.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
