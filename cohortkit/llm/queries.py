@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, packing, quality_rules, substring_dedup, toxicity, url_filter
+from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, license_scan, packing, quality_rules, substring_dedup, toxicity, url_filter
 
 
 #: Which parts of the web are wanted.
@@ -100,3 +100,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = html_extraction.extract_text(pages, html_extraction.fit_extraction(pages))
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in every document."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents"))
