@@ -82,11 +82,18 @@ def _coefficients(g: np.ndarray, columns: list[str], target: str) -> np.ndarray
 
 
 def iterative_impute(
-    df: DataFrame, columns: list[str], keys: list[str], max_rounds: int = 10, tol: float = 1e-3
+    df: DataFrame,
+    columns: list[str],
+    keys: list[str],
+    max_rounds: int = 100,
+    tol: float = 1e-3,
+    bounds: dict[str, tuple[float, float]] | None = None,
 ) -> IterativeResult:
     """Fill missing (NULL or NaN) values of ``columns`` by iterated regressions.
 
-    ``keys`` are carried through unchanged. Observed values never change.
+    ``keys`` are carried through unchanged. Observed values never change;
+    ``bounds`` limits the fills of a column. Raises if the fills have not settled
+    after ``max_rounds``.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -106,8 +113,10 @@ def iterative_impute(
             change = max(
                 ((p[f"move_{c}"] or 0.0) / scale[c] for p in patterns for c in columns), default=0.0
             )
-            if change <= tol or rounds == max_rounds:
+            if change <= tol:
                 break
+            if rounds == max_rounds:
+                raise RuntimeError(f"fills still move by {change:.2g} deviations after {rounds} rounds")
         updates = {}
         for t in targets:
             if not any(p[f"_missing_{t}"] for p in patterns):
@@ -130,5 +139,9 @@ def iterative_impute(
         )
         cur = nxt.checkpoint()
         rounds += 1
-    table = cur.select(*[_c(k) for k in keys], *[_c(c) for c in columns])
+    clipped = {
+        c: F.when(_c(f"_missing_{c}"), F.least(F.lit(high), F.greatest(F.lit(low), _c(c)))).otherwise(_c(c))
+        for c, (low, high) in (bounds or {}).items()
+    }
+    table = cur.select(*[_c(k) for k in keys], *[clipped.get(c, _c(c)).alias(c) for c in columns])
     return IterativeResult(table, rounds, change)

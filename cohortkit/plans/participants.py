@@ -249,9 +249,10 @@ def compare_imputations(spark: SparkSession, data_dir: str, corrected: bool = Fa
     """Impute v by mean, median and one random draw; histogram each and t-test it
     against the seeded normal sample (normal sample first)."""
     raw = read_participants(spark, data_dir)
-    profile = profile_nulls(
-        {"study_participants": raw, "sensor_readings": read_readings(spark, data_dir)}
-    )
+    profiled = {"study_participants": raw}
+    if not corrected:
+        profiled["sensor_readings"] = read_readings(spark, data_dir)
+    profile = profile_nulls(profiled)
     raw_hist = histogram_of(raw, V, bins=10)
     p = drop_incomplete_rows(raw)
     s = _stats(p)

@@ -163,13 +163,16 @@ def dropout_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_dropout_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per UTC day, an estimate (HyperLogLog++, 1% relative error) of distinct
-    subjects with a dropout reading."""
+    """Per UTC day, distinct subjects with a dropout reading.
+
+    Counted exactly: on days with few subjects, one collision in a sketch would
+    be an error of over 5%. Readings are reduced to one row per subject and day
+    before they are shuffled."""
     clean = readings(spark, data_dir)
     return (
         clean.where(dropout())
         .groupBy(event_day().alias("day"))
-        .agg(F.approx_count_distinct("uuid", rsd=0.01).cast("double").alias("n_subjects_est"))
+        .agg(F.count_distinct("uuid").cast("double").alias("n_subjects_est"))
     )
 
 
@@ -258,15 +261,14 @@ def iterative_sensor_imputation(spark: SparkSession, data_dir: str) -> DataFrame
     """Fill missing sensor features by iterated regressions on the other features.
 
     Over clean readings, every feature starts at its mean and is re-fitted
-    from the other nine each round until no fill moves by more than 1e-4 (at
-    most ten rounds). Fractions and flags are clipped to [0, 1] afterwards.
+    from the other nine each round until no fill moves by more than a
+    thousandth of its feature's deviation. Filled fractions and flags are
+    clipped to [0, 1]; observed values stay.
     ``rounds`` reports how many rounds ran.
     """
-    result = iterative_impute(readings(spark, data_dir), READING_FEATURES, ["uuid", "eventid"])
-    clipped = result.table.withColumns(
-        {c: F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col(c))) for c in FRACTIONS}
-    )
-    return clipped.withColumn("rounds", F.lit(result.rounds))
+    bounds = dict.fromkeys(FRACTIONS, (0.0, 1.0))
+    result = iterative_impute(readings(spark, data_dir), READING_FEATURES, ["uuid", "eventid"], bounds=bounds)
+    return result.table.withColumn("rounds", F.lit(result.rounds))
 
 
 def histogram_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:

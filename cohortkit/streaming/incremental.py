@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import os
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +44,11 @@ def _in_month(label: str, ts: str = "received_at") -> Column:
     return (F.col(ts) >= start) & (F.col(ts) < end)
 
 
-def loaded_batches(spark: SparkSession, manifest: str) -> set[str]:
-    """Batch labels recorded in the manifest (a small table)."""
+def loaded_batches(spark: SparkSession, manifest: str) -> set[tuple[str, int, int]]:
+    """Label, row count and key checksum of the batches recorded in the manifest (a small table)."""
     if not path_exists(spark, manifest):
         return set()
-    return {r["batch"] for r in spark.read.parquet(manifest).select("batch").distinct().collect()}
+    return {tuple(r) for r in spark.read.parquet(manifest).select("batch", "n_rows", "keys").distinct().collect()}
 
 
 def load_new_batches(
@@ -57,30 +59,34 @@ def load_new_batches(
     batch: Column | None = None,
     max_batches: int | None = None,
 ) -> list[str]:
-    """Append the batches of ``source`` not yet loaded; return their labels.
+    """Append the records of ``source`` not yet loaded; return the labels of their batches.
 
-    Only batch labels (one per month) reach the driver; the rows stay in Spark.
+    A batch is taken up again when its row count or keys differ from when it was
+    loaded, so records that are delivered late still arrive; those already in the
+    target are left out. Only one row per batch reaches the driver.
     ``max_batches`` bounds the work of one run.
     """
     spark = source.sparkSession
     label = batch if batch is not None else month_batch()
     labelled = source.withColumn("_batch", label)
-    available = sorted(r["_batch"] for r in labelled.select("_batch").distinct().collect())
+    seen = labelled.groupBy("_batch").agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(key, F.lit(1))), F.count_distinct(key))
+    available = sorted((r[0], r[1], r[2] ^ r[3]) for r in seen.where("_batch IS NOT NULL").collect())
     done = loaded_batches(spark, manifest)
-    todo = [b for b in available if b not in done]
+    new = [b for b in available if b not in done]
+    todo = [b[0] for b in new]
     if max_batches is not None:
         todo = todo[:max_batches]
     if not todo:
         return todo
-    wanted = None
-    for b in todo:
-        wanted = _in_month(b) if wanted is None else (wanted | _in_month(b))
-    rows = labelled.where(wanted & F.col("_batch").isin(todo)).dropDuplicates([key])
+    wanted = F.col("_batch").isin(todo)
+    if batch is None:
+        wanted = wanted & reduce(or_, map(_in_month, todo))
+    rows = labelled.where(wanted).dropDuplicates([key])
     if path_exists(spark, target):
         present = spark.read.parquet(target).select(key)
         rows = rows.join(present, key, "left_anti")
     rows.withColumnRenamed("_batch", "batch").write.mode("append").partitionBy("batch").parquet(target)
-    spark.createDataFrame([(b,) for b in todo], "batch STRING").write.mode("append").parquet(manifest)
+    spark.createDataFrame(new[: len(todo)], "batch STRING, n_rows LONG, keys LONG").write.mode("append").parquet(manifest)
     return todo
 
 

@@ -191,13 +191,16 @@ def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         yield pd.DataFrame(out, columns=["uuid", "window_sec", "n_readings", "mean_battery", "n_missing_location"])
 
 
-def hourly_summary_stream(raw_stream: DataFrame) -> DataFrame:
+def hourly_summary_stream(raw_stream: DataFrame, delay: str = "1 millisecond") -> DataFrame:
     """Per (subject, hour) summaries, each emitted once when final.
 
+    Rows that arrive at the very time the last micro-batch ended with are on
+    time, so the watermark must trail it by ``delay``, a millisecond at least.
+
     State is kept per (subject, UTC day): at most 86,400 readings, and a heavy
     subject is spread over its days.
     """
-    rows = counted_rows(raw_stream).withWatermark("ingested_at", "0 seconds")
+    rows = counted_rows(raw_stream).withWatermark("ingested_at", delay)
     rows = rows.withColumn("_day", F.floor(F.col("eventid") / 86400))
     out = rows.groupBy("uuid", "_day").applyInPandasWithState(
         _hourly_state, HOURLY_OUTPUT, HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -308,16 +311,18 @@ def _segment_index(spark: SparkSession, path: str, subjects: DataFrame) -> DataF
 
 def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_path: str, alerts_path: str) -> None:
     """Merge one micro-batch and recompute the alerts of the day segments it
-    touched, plus each one's next segment (whose first alert depends on the
-    touched segment's last battery level)."""
+    touched, plus for each the next segment with a battery level (whose first
+    alert depends on the last level before it)."""
     spark = batch.sparkSession
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     merge_readings(batch, readings_path)
     touched = batch.select(subject_key().alias("uuid"), _segment().alias("_seg")).distinct()
     subjects = touched.select("uuid").distinct()
     index = _segment_index(spark, segments_path, subjects)
-    known = index.select("uuid", "_seg").unionByName(touched).distinct()
-    following = known.withColumn("_next", F.lead("_seg").over(Window.partitionBy("uuid").orderBy("_seg")))
+    known = index.where("last_battery IS NOT NULL").select("uuid", "_seg", F.col("_seg").alias("_level"))
+    known = known.unionByName(touched, allowMissingColumns=True).groupBy("uuid", "_seg").agg(F.max("_level").alias("_level"))
+    later = Window.partitionBy("uuid").orderBy("_seg").rowsBetween(1, Window.unboundedFollowing)
+    following = known.withColumn("_next", F.min("_level").over(later))
     nxt = following.join(touched, ["uuid", "_seg"], "left_semi").where(F.col("_next").isNotNull())
     affected = touched.unionByName(nxt.select("uuid", F.col("_next").alias("_seg"))).distinct()
     affected = affected.persist(StorageLevel.MEMORY_AND_DISK)

@@ -37,7 +37,7 @@ def test_sensor_job_keeps_observed_values(spark, odd):
         before = clean[(r["uuid"], r["eventid"])]
         for f in jobs.READING_FEATURES:
             assert r[f] is not None
-            if before[f] is not None and f not in jobs.FRACTIONS:
+            if before[f] is not None:
                 assert r[f] == before[f]
         for f in jobs.FRACTIONS:
             assert 0.0 <= r[f] <= 1.0

@@ -143,3 +143,12 @@ def test_incremental_load_resumes(spark, odd, tmp_path):
     assert loaded.count() == distinct.count() == loaded.select("interview_id").distinct().count()
     assert incremental.load_new_batches(source, target, manifest) == []
     assert incremental.read_loaded(spark, target).count() == distinct.count()
+
+
+def test_late_records_of_a_loaded_month_arrive(spark, tmp_path):
+    target, manifest = str(tmp_path / "target"), str(tmp_path / "manifest")
+    rows = [(1, ts(1456826400)), (2, ts(1458468000))]
+    for n in (1, 2, 2):
+        source = spark.createDataFrame(rows[:n], "interview_id long, received_at timestamp")
+        incremental.load_new_batches(source, target, manifest)
+    assert sorted(r["interview_id"] for r in spark.read.parquet(target).collect()) == [1, 2]
