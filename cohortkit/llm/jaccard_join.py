@@ -11,6 +11,11 @@ sets are one node. The texts that share a prefix token are first compared with o
 of them, which ties most groups of near copies together; then all pairs are
 compared that share a token and are still in different groups. No link between
 groups is lost, and no group is ever expanded into all of its pairs.
+
+Only pairs that may still be links after a look at their sketches have their texts
+compared. Every shingle falls on a bit of its set's sketch, which tells whether an odd number
+of them did. Every bit in which two sketches differ stands for at
+least one shingle that only one of the sets has.
 """
 
 from __future__ import annotations
@@ -31,6 +36,8 @@ FURTHER_ORDERS = 2
 #: Rounds of comparing the texts that share a token with one of them, before the remaining pairs. Each round
 #: spreads the tokens over four times as many such centres as the last.
 STAR_ROUNDS = 3
+#: Sets that share a token with more others than this are first looked at for shingles of their own.
+CROWD = 64
 #: Shingles are counted in this many buckets.
 BUCKETS = 1 << 20
 #: Up to so many ids (16 MB) are sent to all tasks to pick texts; more are joined by a shuffle.
@@ -54,6 +61,22 @@ def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], token[new]
 
 
+def _sketches(row: np.ndarray, token: np.ndarray, n: np.ndarray) -> pa.Array:
+    """For each row, one or two bits for each of its n shingles: whether an odd number of them falls on the bit."""
+    bits = np.int64(1) << np.maximum(6, np.ceil(np.log2(np.maximum(n, 1)))).astype(np.int64)
+    ends = np.cumsum(bits)
+    at = (ends - bits)[row] + (mix(token, 41) & (bits[row] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(at, minlength=int(bits.sum())) & 1).astype(np.uint8))
+    offsets = np.concatenate([[0], ends // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(odd)])
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles only one of two sets has, at least. The longer sketch is folded to the length of the other."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0) ^ short).sum())
+
+
 def _count_common(docs: DataFrame, width: int) -> np.ndarray:
     """For each bucket of shingles, how common they are: 0, or the logarithm of their count if it stands out.
 
@@ -80,7 +103,7 @@ _SET = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"
 
 
 def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | None = None) -> DataFrame:
-    """Size and 128-bit fingerprint of each text's set; with common, also its prefix in every order."""
+    """Size and 128-bit fingerprint of each text's set; with common, also its sketch and its prefix in every order."""
     shared = docs.sparkSession.sparkContext.broadcast(common) if common is not None else None
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +118,7 @@ def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | No
                     prints.append(pa.array((total[first + n] - total[first]).view(np.int64)))
                 columns = [batch.column(0).slice(words.first_row, len(n)), pa.array(n, pa.int64()), *prints]
                 if shared:
+                    columns.append(_sketches(row, token, n))
                     length = np.where(n > 0, n + (-percent * n // 100) + 1, 0)
                     offsets = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
                     weight = shared.value[(token >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
@@ -107,7 +131,7 @@ def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | No
 
     schema = _SET
     if common is not None:
-        schema += ", prefix array<bigint>" + "".join(f", other{k} array<smallint>" for k in range(FURTHER_ORDERS))
+        schema += ", sketch binary, prefix array<bigint>" + "".join(f", other{k} array<smallint>" for k in range(FURTHER_ORDERS))
     names = [c.split()[0] for c in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sets, schema)
 
@@ -141,11 +165,33 @@ def _own_shingles(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[row + words.first_row]), pa.array(token.view(np.int64))], ["node", "token"])
 
     found = _texts(docs, nodes).mapInArrow(tokens, "node bigint, token bigint")
-    holders = found.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    # Few tokens repeat within a task, so rows are smaller as they are than as partial counts.
+    holders = found.repartition("token").groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     return nodes.join(own, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own"))
 
 
+def _with_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """pairs (a, b) with these columns of both nodes, as column_a and column_b."""
+    ends = _only(nodes.select("node", *columns), "node", _ends(pairs))
+    for side in "ab":
+        pairs = pairs.join(ends.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
+
+def _maybe_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) whose sizes and sketches do not rule out a link."""
+
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column(2).to_numpy()
+            apart = np.array([_least_difference(a, b) for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)], np.int64)
+            yield batch.select([0, 1]).filter(pa.array((100 + percent) * apart <= (100 - percent) * size))
+
+    sized = _with_sides(pairs, nodes, "n_shingles", "sketch").where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+    return sized.select("a", "b", F.col("n_shingles_a") + F.col("n_shingles_b"), "sketch_a", "sketch_b").mapInArrow(near, "a bigint, b bigint")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of ids whose texts are similar enough."""
     texts = _texts(docs, _ends(pairs))
@@ -180,7 +226,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = _sets(docs, width, percent, _count_common(docs, width)).where("n_shingles > 0 AND doc_id IS NOT NULL")
-    columns = ["prefix", *(f"other{k}" for k in range(FURTHER_ORDERS))]
+    columns = ["sketch", "prefix", *(f"other{k}" for k in range(FURTHER_ORDERS))]
     nodes = sized.groupBy("set_a", "set_b", "n_shingles").agg(F.min(F.struct(F.col("doc_id").alias("node"), *columns)).alias("of"))
     nodes = nodes.select("of.*", "n_shingles", "set_a", "set_b").checkpoint()
 
@@ -200,28 +246,28 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         else:
             now = tokens.withColumn("component", F.col("node"))
         spread = now.groupBy("token").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step), F.col("token").bitwiseAND((1 << 2 * step) - 1))).alias("centre")
+            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step), F.col("token").bitwiseAND((1 << 2 * step) - 1))).alias("centre")
         )
-        open_ = now.join(spread.where("low < high").select("token", "centre"), "token")
+        open_ = now.join(spread.where("low < high").select("token", "n", "centre"), "token")
         if step < STAR_ROUNDS:
             pairs = open_.where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
         else:
-            own = _own_shingles(open_.select("node").distinct().checkpoint(), docs, width).join(nodes.select("node", "n_shingles"), "node")
-            own = own.select("node", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("own")).alias("shareable"))
-            open_ = open_.join(own.where(100 * F.col("shareable") >= percent * F.col("size")).checkpoint(), "node")
-            left, right = (open_.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "component", "size", "shareable"))) for s in "ab")
-            most = F.least("shareable_a", "shareable_b")
-            pairs = left.join(right, "token").where("node_a < node_b AND component_a != component_b").where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))
+            crowded = F.col("n") > CROWD
+            own = _own_shingles(open_.where(crowded).select("node").distinct().checkpoint(), docs, width).join(nodes.select("node", "n_shingles"), "node")
+            own = own.select("node", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("own")).alias("shareable")).checkpoint()
+            open_ = open_.join(own, "node", "left").where(~crowded | (100 * F.col("shareable") >= percent * F.col("size")))
+            left = open_.select("token", "n", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "shareable")))
+            right = open_.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "shareable")))
+            possible = (100 + percent) * F.least("shareable_a", "shareable_b") >= percent * (F.col("size_a") + F.col("size_b"))
+            pairs = left.join(right, "token").where("node_a < node_b AND component_a != component_b").where(~crowded | possible)
             pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
-        near = _only(nodes.select("node", "n_shingles", *further), "node", _ends(pairs))
-        sides = [near.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), *(F.col(c).alias(f"{c}_{s}") for c in further)) for s in "ab"]
-        passed = pairs.join(sides[0], "a").join(sides[1], "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        passed = _with_sides(_maybe_similar(pairs, nodes, percent).checkpoint(), nodes, *further)
         for c in further:
             passed = passed.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
         passed = passed.select("a", "b").checkpoint()
         links = links.union(_verified(passed, docs, width, percent)).checkpoint()
-        tested = tested.union(passed)
+        tested = tested.union(pairs)
 
     groups = nodes.select("node", "set_a", "set_b", "n_shingles").join(connected_components(links), "node", "left")
     groups = groups.select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component"))

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+
+from cohortkit.llm import jaccard_join
 from cohortkit.llm.jaccard_join import keep_one_of_each, similar_groups
 
 
@@ -17,7 +20,7 @@ def brute_force(rows, width, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-def test_equals_brute_force(spark):
+def test_equals_brute_force(spark, monkeypatch):
     rng = random.Random(11)
     common = [f"c{k}" for k in range(12)]
     texts = [None, "", " \n", "one", "One", "two words", "one two three", "ONE two\nthree", "x " * 40, "x " * 50]
@@ -31,7 +34,8 @@ def test_equals_brute_force(spark):
     ids = rng.sample(range(1000), len(texts))
     rows = [(k, i, t) for k, (i, t) in enumerate(zip(ids, texts, strict=True))]
     docs = spark.createDataFrame([*rows, rows[30]], "n_shingles long, doc_id long, text string").repartition(3)
-    for width, percent in ((4, 85), (5, 80)):
+    for width, percent, crowd in ((4, 85, 32), (5, 80, 2)):
+        monkeypatch.setattr(jaccard_join, "CROWD", crowd)
         expected = brute_force(rows, width, percent)
         got = similar_groups(docs, width, percent).collect()
         assert len(got) == len(rows) + 1
@@ -43,3 +47,14 @@ def test_keeps_one_and_rows_without_id(spark):
     docs = spark.createDataFrame([(3, text), (2, text + " end"), (None, text), (5, None), (6, None)], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0) for r in keep_one_of_each(docs).collect()) == [0, 2, 5, 6]
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    shared = rng.integers(0, 1 << 63, 900).astype(np.uint64)
+    for own in (0, 5, 100, 5000):
+        sets = [np.sort(shared), np.sort(np.concatenate([shared[own // 20 :], rng.integers(0, 1 << 63, own).astype(np.uint64)]))]
+        sizes = np.array([len(s) for s in sets])
+        a, b = jaccard_join._sketches(np.repeat([0, 1], sizes), np.concatenate(sets), sizes).to_pylist()
+        difference = own + own // 20
+        assert 0.5 * min(difference, 500) <= jaccard_join._least_difference(a, b) <= difference
