@@ -32,6 +32,7 @@ from cohortkit.operators.hypothesis import (
 from cohortkit.operators.impute import (
     as_scalar,
     drop_incomplete as drop_incomplete_rows,
+    fill_aggregates,
     fill_statistics,
     flag_above,
     impute,
@@ -55,7 +56,12 @@ def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stats(df: DataFrame, value: str = V) -> Column:
-    return as_scalar(fill_statistics(df, value, SENTINEL))
+    """Fill statistics without the median, which costs far more than the rest."""
+    return as_scalar(df.agg(*fill_aggregates(value, SENTINEL)))
+
+
+def _stats_with_median(df: DataFrame) -> Column:
+    return as_scalar(fill_statistics(df, V, SENTINEL, median="bounded"))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def sentinel_mean_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentinel_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median of observed values (middle two averaged)."""
-    s = fill_statistics(_complete(spark, data_dir), V, SENTINEL)
+    s = fill_statistics(_complete(spark, data_dir), V, SENTINEL, median="bounded")
     return s.select("n_observed", "fill_median")
 
 
@@ -107,7 +113,7 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentinels replaced by the exact median of observed values."""
     p = _complete(spark, data_dir)
-    s = _stats(p)
+    s = _stats_with_median(p)
     return p.select("uuid", impute(V, s["fill_median"], SENTINEL).alias("imputed"))
 
 
@@ -255,7 +261,7 @@ def compare_imputations(spark: SparkSession, data_dir: str, corrected: bool = Fa
     profile = profile_nulls(profiled)
     raw_hist = histogram_of(raw, V, bins=10)
     p = drop_incomplete_rows(raw)
-    s = _stats(p)
+    s = _stats_with_median(p)
     if corrected:
         lo, hi, mean = s["observed_min"], s["observed_max"], s["fill_mean"]
     else:

@@ -143,3 +143,8 @@ def test_empty_sample_gives_null_test(spark, tmp_path):
     r = one(jobs.ttest_screen_time_by_gender(spark, folder))
     assert (r["n1"], r["n2"]) == (4, 0)
     assert r["t_statistic"] is None and r["p_value"] is None
+
+
+def test_only_median_jobs_compute_a_median(spark, sixty):
+    for job in (jobs.impute_mean, jobs.impute_random, jobs.imputed_stddev, jobs.flag_intense):
+        assert "median" not in job(spark, sixty)._jdf.queryExecution().toString().lower()
