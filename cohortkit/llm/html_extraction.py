@@ -30,11 +30,18 @@ EXAMPLE_WEIGHT = 50
 #: Pages, about, and characters of one that a model is fitted on.
 TRAINING_PAGES, TRAINING_CHARS = 500, 50_000
 
-# Elements whose text runs on in the text around them; all others are blocks.
-INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements without content, and those whose content is no text.
+# Elements whose text runs on in the text around them, formulas included; all others are blocks.
+INLINE = set(
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr "
+    "math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt "
+    "mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
+)
+# Elements without content.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SILENT = "script|style|title|textarea|noscript|template|svg|iframe|select|button|object|math"
+# Elements of bare characters, which only their end tag or the end of the page ends.
+RAW = {"script", "style", "title", "textarea"}
+# Other elements whose content is no text of the page; without an end tag they have none.
+HIDDEN = set("button iframe noscript object select svg template".split())
 # Elements that mark content or boilerplate by their name.
 CONTENT_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "footer", "header", "aside", "form", "menu", "dialog"}
@@ -56,14 +63,47 @@ EXAMPLES = [
 ]
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<closes>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?=>)|[^>]*)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
+_RAW_END_IN_SVG = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|(?=</svg[\s/>])", re.IGNORECASE) for tag in RAW}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _LABEL = re.compile(r"""\bdata-main\s*=\s*["']?([01])""")
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
+def _tags(source: str) -> list[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of all tags whose place in the page counts.
+
+    Comments and elements without text are one nameless tag each.
+    """
+    out, unclosed, at = [], {tag: [] for tag in HIDDEN}, 0
+    while token := _TOKEN.search(source, at):
+        start, at = token.span()
+        tag, closes, rest = (token["tag"] or "").lower(), bool(token["closes"]), token["rest"] or ""
+        if tag in RAW:
+            # Within a drawing, these can be empty or left open.
+            drawn = bool(unclosed["svg"])
+            if not closes and not (drawn and rest.endswith("/")):
+                end = (_RAW_END_IN_SVG if drawn else _RAW_END)[tag].search(source, at)
+                at = end.end() if end else len(source)
+            tag = ""
+        elif tag in HIDDEN:
+            if closes and unclosed[tag]:
+                first = unclosed[tag].pop()
+                start = out[first][0]
+                del out[first:]
+                for places in unclosed.values():
+                    while places and places[-1] >= first:
+                        places.pop()
+            elif not closes and not (tag == "svg" and rest.endswith("/")):
+                unclosed[tag].append(len(out))
+            tag = ""
+        out.append((start, at, tag, closes, rest))
+    return out
+
+
 @dataclass
 class Block:
     """A block element: its parent's place in the page, its text length and that of its links."""
@@ -103,13 +143,12 @@ class Page:
             page.blocks[open_[-1]].chars += size
             page.blocks[open_[-1]].linked += size if links else 0
 
-        for token in _TOKEN.finditer(source):
-            if token.start() > at:
-                add(source[at : token.start()])
-            at = token.end()
-            if not token[3]:
+        for start, end, tag, closes, rest in _tags(source):
+            if start > at:
+                add(source[at:start])
+            at = end
+            if not tag:
                 continue
-            tag, closes = token[3].lower(), token[2]
             if tag in INLINE:
                 links = max(0, links + (-1 if closes else 1)) if tag == "a" else links
                 if tag == "br":
@@ -124,10 +163,10 @@ class Page:
                 continue
             while len(open_) > 1 and (old := page.blocks[open_[-1]].tag) in _CLOSED_BY_NEXT and (old == "p" or old == tag):
                 open_.pop()
-            names = {w for m in _NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", m.lower()) if w}
-            label = _LABEL.search(token[4])
+            names = {w for m in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", m.lower()) if w}
+            label = _LABEL.search(rest)
             page.blocks.append(Block(open_[-1], tag, names, int(label[1]) if label else None))
-            if tag not in VOID and not token[4].endswith("/"):
+            if tag not in VOID and not rest.endswith("/"):
                 open_.append(len(page.blocks) - 1)
         if at < len(source):
             add(source[at:])
