@@ -1,8 +1,9 @@
 """Toxicity by compression distance under two zstandard dictionaries.
 
-One dictionary is trained on ordinary text and one on the wording that toxic
-texts alone keep using. Every window of a text (one word) is compressed under
-both. A window counts against the text if it all but vanishes under the toxic
+One dictionary is trained on ordinary text and one holds the words, and phrases of
+up to three words, that stand in toxic texts more often than chance explains.
+Every window of a text (one to three words) is compressed under both, but for
+phrases with a word that no toxic phrase has. A window counts against the text if it all but vanishes under the toxic
 dictionary and is clearly longer under the ordinary one; both thresholds are
 calibrated on the training texts, as is the probability for a number of such
 windows.
@@ -14,6 +15,7 @@ whole match saves and lets unrelated words share less.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -26,19 +28,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.language_id import letter_words
+from cohortkit.llm.words import mix, window_hashes
 
 #: Labelled texts of each class that a model is fitted on, about, and the most characters of one.
 TRAINING_DOCS = 2500
 TRAINING_CHARS = 20_000
-#: A word marks toxic texts if this share of them has it, this many times the share of ordinary ones.
-LEAST_SHARE, LEAST_RATIO = 0.04, 10
+#: Words of the longest phrase.
+LONGEST = 3
+#: Wording marks toxic texts if so many of them have it, so many times the share of ordinary ones, and if of all
+#: wording that passes, at most this share can be expected to do so by chance.
+LEAST_TEXTS, LEAST_RATIO, FALSE_SHARE = 3, 10, 0.05
+#: Wording counts as two hits if at least this share of the training texts with it is toxic, one more ordinary text assumed.
+SURE_SHARE = 0.95
 #: Windows whose verdicts a Python worker remembers.
 REMEMBERED_WINDOWS = 1_000_000
 MOST_HITS = 4
 
 
-def spell(word: bytes) -> bytes:
-    return word + b"|" + word[::-1] + b"|"
+def spell(window: bytes) -> bytes:
+    """Forwards and backwards; the mark between tells the number of words, so that no part of a phrase passes for a window."""
+    mark = b"|_~"[(n := window.count(b" ")) : n + 1]
+    return window + mark + window[::-1] + mark
 
 
 def _unlike(texts: Iterable[str]) -> list[list[bytes]]:
@@ -52,6 +62,38 @@ def _unlike(texts: Iterable[str]) -> list[list[bytes]]:
     return out
 
 
+def _chance(toxic: int, ordinary: int, share: float) -> float:
+    """Probability that so many texts or more of toxic + ordinary are toxic if each one is with probability share."""
+    n = toxic + ordinary
+    return sum(math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(toxic, n + 1))
+
+
+def _toxic_wording(bad: list[list[bytes]], good: list[list[bytes]]) -> dict[bytes, tuple[int, int]]:
+    """Words and phrases that mark toxic texts, with the numbers of toxic and ordinary ones; phrases only of words that don't."""
+    number: dict[bytes, int] = {}
+    coded = [[mix(np.array([number.setdefault(w, len(number)) for w in words], np.uint64)) for words in texts] for texts in (bad, good)]
+    share, out = len(bad) / (len(bad) + len(good)), {}
+    marked = [np.zeros(len(words), bool) for words in bad]
+    for width in range(1, LONGEST + 1):
+        runs = [window_hashes(codes, width) for codes in coded[0]]
+        free = [~np.logical_or.reduce([m[k : k + len(r)] for k in range(width)]) for m, r in zip(marked, runs, strict=True)]
+        found, n = np.unique(np.concatenate([np.unique(r[f]) for r, f in zip(runs, free, strict=True)]), return_counts=True)
+        found, n = found[n >= LEAST_TEXTS], n[n >= LEAST_TEXTS]
+        others = np.zeros(len(found), np.int64)
+        for codes in coded[1]:
+            others += np.isin(found, window_hashes(codes, width))
+        able = np.flatnonzero(n / len(bad) >= LEAST_RATIO * (others + 1) / (len(good) + 1))
+        chance = np.array([_chance(int(n[k]), int(others[k]), share) for k in able])
+        order = np.argsort(chance, kind="stable")
+        passed = np.flatnonzero(chance[order] * len(found) <= FALSE_SHARE * np.arange(1, len(order) + 1))
+        chosen = {int(found[k]): (int(n[k]), int(others[k])) for k in able[order[: passed[-1] + 1 if len(passed) else 0]]}
+        for words, run, f, m in zip(bad, runs, free, marked, strict=True):
+            for at in np.flatnonzero(f & np.isin(run, np.array(list(chosen), np.uint64))):
+                out[b" ".join(words[at : at + width])] = chosen[int(run[at])]
+                m[at : at + width] = True
+    return out
+
+
 def _dictionary(samples: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
@@ -68,38 +110,51 @@ class ToxicityModel:
     most_toxic_length: int = 0
     least_gain: int = 0
     probability: tuple[float, ...] = (0.0,) * (MOST_HITS + 1)
+    phrase_words: frozenset[bytes] = frozenset()
+    sure: frozenset[bytes] = frozenset()
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         out = []
         for content in (self.toxic, self.ordinary):
             data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=3)
-            out.append(zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_dict_id=False))
+            data.precompute_compress(level=9)
+            out.append(zstandard.ZstdCompressor(level=9, dict_data=data, write_content_size=False, write_dict_id=False))
         return out
 
     @cached_property
-    def _verdicts(self) -> dict[bytes, bool]:
+    def _verdicts(self) -> dict[bytes, int]:
         return {}
 
+    def windows(self, words: list[bytes]) -> list[bytes]:
+        """All words, and the phrases that consist of words of toxic phrases."""
+        out, run = list(words), []
+        if self.phrase_words and not self.phrase_words.isdisjoint(words):
+            for word in words:
+                run = [*run[1 - LONGEST :], word] if word in self.phrase_words else []
+                out += [b" ".join(run[-width:]) for width in range(2, len(run) + 1)]
+        return out
+
     def lengths(self, word: bytes) -> tuple[int, int]:
         """Compressed length of a window under the toxic and the ordinary dictionary."""
         toxic, ordinary = self._compressors
         return len(toxic.compress(spell(word))), len(ordinary.compress(spell(word)))
 
-    def _is_hit(self, word: bytes) -> bool:
+    def _hits_of(self, window: bytes) -> int:
+        if window in self.sure:
+            return 2
         toxic, ordinary = self._compressors
-        window = spell(word)
-        n = len(toxic.compress(window))
-        return n <= self.most_toxic_length and len(ordinary.compress(window)) - n >= self.least_gain
+        spelt = spell(window)
+        n = len(toxic.compress(spelt))
+        return int(n <= self.most_toxic_length and len(ordinary.compress(spelt)) - n >= self.least_gain)
 
     def hits(self, text: str) -> int:
-        words = letter_words(text)
+        words = self.windows(letter_words(text))
         known = self._verdicts
         if len(known) > REMEMBERED_WINDOWS:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = self._is_hit(word)
+            known[word] = self._hits_of(word)
         return sum(map(known.__getitem__, words))
 
     def score(self, text: str | None) -> float:
@@ -110,16 +165,15 @@ class ToxicityModel:
         """Train both dictionaries and calibrate the thresholds; with an empty class, every score is the toxic share."""
         bad, good = _unlike(toxic), _unlike(ordinary)
         share = (len(toxic) + 1) / (len(toxic) + len(ordinary) + 2) if toxic or ordinary else 0.0
-        among_bad, among_good = (Counter(w for words in texts for w in set(words)) for texts in (bad, good))
-        marks = {
-            w for w, n in among_bad.items()
-            if n >= max(2, LEAST_SHARE * len(bad)) and n / len(bad) >= LEAST_RATIO * (among_good[w] + 1) / (len(good) + 1)
-        }
-        samples = [b"".join(spell(w) for w in words if w in marks) for words in bad]
-        samples = [s for s in samples if s]
-        if not samples or not good:
+        marks = _toxic_wording(bad, good) if bad and good else {}
+        if not marks:
             return cls(b"", b"", probability=(share,) * (MOST_HITS + 1))
-        model = cls(_dictionary([b"".join(map(spell, words[:150])) for words in good], 4096), _dictionary(samples, 2048))
+        # The most frequent wording stands last, where references to it are shortest.
+        toxic_content = b"".join(map(spell, sorted(marks, key=lambda w: (marks[w], w))))
+        model = cls(_dictionary([b"".join(map(spell, words[:150])) for words in good], 4096), toxic_content)
+        model.phrase_words = frozenset(w for phrase in marks if b" " in phrase for w in phrase.split())
+        model.sure = frozenset(w for w, (n, others) in marks.items() if n >= SURE_SHARE * (n + others + 1))
+        bad, good = ([model.windows(words) for words in texts] for texts in (bad, good))
         # Texts by class as counts of windows with each pair of lengths.
         length = {w: model.lengths(w) for w in {w for words in (*bad, *good) for w in words}}
         texts = [Counter((t, o - t) for t, o in map(length.__getitem__, words)) for words in (*bad, *good)]
@@ -132,7 +186,8 @@ class ToxicityModel:
                 right = int(((np.array([any(g >= gain for g, _ in c) for c in near])) == label).sum())
                 best = max(best, (right, -most, gain))
         model.most_toxic_length, model.least_gain = -best[1], best[2]
-        hits = np.array([min(MOST_HITS, sum(n for (t, g), n in c.items() if t <= -best[1] and g >= best[2])) for c in texts])
+        count = {w: 2 if w in model.sure else int(t <= -best[1] and o - t >= best[2]) for w, (t, o) in length.items()}
+        hits = np.array([min(MOST_HITS, sum(map(count.__getitem__, words))) for words in (*bad, *good)])
         rates = [(label[hits == k].sum() + share) / ((hits == k).sum() + 1) for k in range(MOST_HITS + 1)]
         model.probability = tuple(float(x) for x in np.maximum.accumulate(rates))
         return replace(model)  # without its compressors, which cannot be sent

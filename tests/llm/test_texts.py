@@ -54,6 +54,18 @@ def test_toxicity(spark):
     assert ToxicityModel.fit([], []).score("anything") == 0
 
 
+def test_rare_insults_and_phrases_are_toxic():
+    # Made-up texts: most of the toxic ones repeat one invented insult, few another one or a phrase of ordinary words.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghiklmnoprstu", k=rng.randrange(3, 10))) for _ in range(150)]
+    plain = [" ".join(rng.choices(words, k=60)) for _ in range(1600)]
+    phrase = " ".join(words[:3])
+    insults = ["grumpflick"] * 760 + ["snortwadge"] * 20 + [phrase] * 20
+    model = ToxicityModel.fit([f"{t} {i}" for t, i in zip(plain, insults, strict=False)], plain[800:])
+    texts = [f"you {i} {plain[900]}" for i in ("grumpflick", "snortwadge", phrase)] + [plain[901], " ".join(words[2::-1])]
+    assert [model.score(t) >= 0.5 for t in texts] == [True, True, True, False, False]
+
+
 def test_main_text(spark):
     model = TreeModel.fit(map(Page.parse, EXAMPLES * 50))
     page = "<nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>First <b>bold</b>\n text<br>here, long enough.<p>Second &lt;one&gt;.</article><div class=ad>Buy</div><footer>x</footer>"
