@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that a model is fitted on, about; the rest only get predictions.
-TRAINING_DOCS = 2000
+#: Labelled documents of each language that a model is fitted on, about; the rest only get predictions.
+TRAINING_DOCS = 500
 #: Bytes of context.
 ORDER = 4
 #: Distinct words whose code lengths a Python worker remembers.
@@ -138,13 +138,14 @@ class _Reader:
 def fit_languages(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> ContextTrees | None:
     """Context trees from rows of text and lang; None if no row has both and a letter.
 
-    About training_docs rows are taken, spread over all by a hash of the text;
-    what reaches the driver is the word counts of that many texts.
+    About training_docs rows of each language are taken, or all if it has fewer,
+    spread over all by a hash of the text; what reaches the driver is the word
+    counts of that many texts.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string"))
-    share = min(1.0, training_docs / max(1, rows.select("lang").count()))
+    shares = rows.groupBy("lang").agg((F.lit(training_docs) / F.count("*")).alias("share"))
     words = F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")
-    picked = rows.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(int(share * (1 << 20)))) if share < 1 else F.lit(True))
+    picked = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
     counts = picked.select("lang", words).where("word != ''").groupBy("lang", "word").count().collect()
     counts = [(r["lang"], w, r["count"]) for r in counts for w in letter_words(r["word"])]
     return ContextTrees.fit(sorted(counts)) if counts else None

@@ -43,6 +43,12 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in predict_languages(docs, fit_languages(known.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(f"the weather is nice on day {'x' * k}", "en") for k in range(400)] + [("das wetter ist schön", "de"), ("die sonne scheint", "de")]
+    trees = fit_languages(spark.createDataFrame(rows, "text string, lang string"), training_docs=5)
+    assert trees.languages == ["de", "en"]
+
+
 def test_toxicity(spark):
     # Made-up texts: the second kind repeats two invented insults.
     rng = random.Random(1)
