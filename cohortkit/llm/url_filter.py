@@ -2,7 +2,8 @@
 
 Rules decide for the pages they fit. Other pages follow their host: trust spreads
 from allowed hosts along links, distrust from blocked ones against them (who links
-to bad hosts is suspect), both as personalised PageRank over host edges.
+to bad hosts is suspect), both as personalised PageRank over host edges, relative
+to the PageRank that all hosts together give.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from cohortkit.session import ensure_checkpoint_dir
 
 #: Share of a score that is handed on over links.
 DAMPING = 0.85
-#: Scores are final once none changes by more than this.
+#: Scores are final once none changes by more than this share of it.
 TOLERANCE = 1e-3
 #: A host is blocked from this distrust on, if it has less trust; a wholly blocked host has 1 at least.
 LEAST_DISTRUST = 0.5
@@ -47,7 +48,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 def spread_scores(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """host, trust and distrust after spreading the seeds' over edges (source, target, links).
 
-    Scores are in units of a seed: a host that only has its own seed keeps it.
+    What a host receives is divided by what it would if all hosts were full seeds,
+    so it does not matter how many others share a neighbour. Its own seed is added.
     Each round is one join and one sum over hosts, written to the checkpoint folder.
     """
     ensure_checkpoint_dir(edges.sparkSession)
@@ -56,17 +58,23 @@ def spread_scores(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     forward = edges.join(total("source"), "source").select(F.col("source").alias("host"), F.lit("trust").alias("kind"), F.col("target").alias("to"), share)
     backward = edges.join(total("target"), "target").select(F.col("target").alias("host"), F.lit("distrust").alias("kind"), F.col("source").alias("to"), share)
     flows = forward.union(backward).checkpoint()
-    seeds = seeds.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)").where("seed > 0").checkpoint()
-    scores = seeds.withColumnRenamed("seed", "score")
+    hosts = seeds.select("host", "trust", "distrust").union(edges.selectExpr("explode(array(source, target)) AS host", "0D", "0D"))
+    hosts = hosts.groupBy("host").agg(F.max("trust").alias("trust"), F.max("distrust").alias("distrust"))
+    seeds = hosts.selectExpr("host", "stack(2, 'trust', trust, 'distrust', distrust) as (kind, seed)").checkpoint()
+    scores = seeds.selectExpr("*", "0D AS score", "0D AS most")
     while True:
-        handed = flows.join(scores, ["host", "kind"]).select(F.col("to").alias("host"), "kind", (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        new = handed.union(seeds).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        new = new.join(scores.withColumnRenamed("score", "old"), ["host", "kind"], "left").checkpoint()
-        change = new.agg(F.max(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))).first()[0] or 0.0
+        handed = flows.join(scores, ["host", "kind"]).select(
+            F.col("to").alias("host"), "kind", *((DAMPING * F.col("share") * (seed + F.col(c))).alias(c) for seed, c in ((F.col("seed"), "score"), (F.lit(1.0), "most")))
+        )
+        received = handed.groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("most").alias("most"))
+        new = seeds.join(received, ["host", "kind"], "left").fillna(0.0, ["score", "most"])
+        new = new.join(scores.select("host", "kind", F.col("most").alias("old")), ["host", "kind"]).checkpoint()
+        change = new.where("most > 0").agg(F.max((F.col("most") - F.col("old")) / F.col("most"))).first()[0] or 0.0
         scores = new.drop("old")
         if change <= TOLERANCE:
             break
-    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
+    standing = F.col("seed") + F.when(F.col("most") > 0, F.col("score") / F.col("most")).otherwise(0.0)
+    of = lambda kind: F.sum(F.when(F.col("kind") == kind, standing).otherwise(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 
 

@@ -49,3 +49,12 @@ def test_rules_and_links(spark):
         8: ("notbad.network", "/", None, "allow"),
     }
     assert judge_pages(table.limit(0), rules).count() == 0
+
+
+def test_many_hosts_that_link_to_a_blocked_one(spark):
+    link = '<a href="http://{}/x">'.format
+    pages = [(0, "http://bad.net/", ""), *((k, f"http://ring{k}.com/", link("bad.net")) for k in range(1, 40))]
+    pages.append((40, "http://list.com/", link("bad.net") + "".join(link(f"other{k}.com") for k in range(9))))
+    rules = spark.createDataFrame([("bad.net/", "block")], "rule string, verdict string")
+    got = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r["page_id"] for r in got.where("verdict = 'block'").collect()} == set(range(40))
