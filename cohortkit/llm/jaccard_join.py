@@ -278,5 +278,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """docs with only the least doc_id of each group of similar texts, once; rows without an id stay."""
-    copies = similar_groups(docs, width, percent).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    ids = similar_groups(docs, width, percent).where("doc_id IS NOT NULL").groupBy("doc_id")
+    ids = ids.agg(F.count("*").alias("n"), F.max(F.col("component_id") != F.col("doc_id")).alias("is_copy")).where("n > 1 OR is_copy").checkpoint()
+    single = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(ids.where("NOT is_copy").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return single.union(repeated.dropDuplicates(["doc_id"]))

@@ -46,6 +46,7 @@ def test_keeps_one_and_rows_without_id(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(3, text), (2, text + " end"), (None, text), (5, None), (6, None)], "doc_id long, text string")
     assert sorted((r["doc_id"] or 0) for r in keep_one_of_each(docs).collect()) == [0, 2, 5, 6]
+    assert sorted((r["doc_id"] or 0) for r in keep_one_of_each(docs.union(docs.where("doc_id > 0"))).collect()) == [0, 2, 5, 6]
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
