@@ -18,6 +18,23 @@ def test_every_template_is_found(spark):
     assert {f[0] for f in found} == {k for k, _, _ in notices}
 
 
+def test_close_licenses_are_told_apart(spark):
+    gnu = "modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or later"
+    notices = {
+        ("GPL", "GPL-2.0"): gnu.format("General Public", "2"),
+        ("GPL", "GPL-3.0"): gnu.format("General Public", "3"),
+        ("LGPL", "LGPL-2.1"): gnu.format("Lesser General Public", "2.1"),
+        ("LGPL", "LGPL-3.0"): gnu.format("Lesser General Public", "3"),
+        ("AGPL", "AGPL-3.0"): gnu.format("Affero General Public", "3"),
+        ("CC-BY-4.0",): "This text is licensed under a Creative Commons Attribution 4.0 International License.",
+        ("CC-BY-SA-4.0",): "Licensed under CC BY-SA 4.0",
+        ("CC-BY-NC-SA-3.0",): "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License",
+    }
+    docs = spark.createDataFrame(list(enumerate(notices.values())), "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in scan_licenses(docs).collect()}
+    assert found == {(k, name) for k, names in enumerate(notices) for name in names}
+
+
 def test_packing_is_a_round_trip(spark):
     from tokenizers import Tokenizer
 
