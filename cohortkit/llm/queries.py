@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, license_scan, packing, quality_rules, substring_dedup, toxicity, url_filter
+from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, license_scan, packing, quality_rules, sharding, substring_dedup, toxicity, url_filter
 
 
 #: Which parts of the web are wanted.
@@ -105,3 +105,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license notice in every document."""
     return license_scan.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards, by doc_id, and the shard of each if one is added."""
+    tree = sharding.shard_tree(regions=3, racks=2, shards=4)
+    raw = F.coalesce("text", F.lit("")).cast("binary")
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(raw) + 8).cast("bigint").alias("size"),
+        F.crc32(raw).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), tree).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), sharding.with_new_shard(tree)).alias("grown_shard"),
+    )
+    return sharding.number_rows(docs).select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("bigint").alias("slot"), "grown_shard")
