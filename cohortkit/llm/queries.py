@@ -8,11 +8,12 @@ documents, chosen by a checksum of their ids, is held out of learning.
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, license_scan, packing, quality_rules, sharding, substring_dedup, toxicity, url_filter
+from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, license_scan, manifest, packing, quality_rules, sharding, substring_dedup, toxicity, url_filter
 
 
 #: Which parts of the web are wanted.
@@ -107,6 +108,31 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(table(spark, data_dir, "documents"))
 
 
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents under one root, and whether that root reveals changed texts.
+
+    To show what a check against the root finds, every third document, chosen by a
+    checksum of its id, is checked with the capitals of its text in lower case.
+    """
+    docs = table(spark, data_dir, "documents")
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars")]
+    is_altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    leaf = manifest.value_digest(*fields, F.col("text"))
+    found = F.when(is_altered, manifest.value_digest(*fields, altered)).otherwise(leaf)
+    proved = manifest.add_proofs(docs.select("doc_id", "lang", leaf.alias("leaf"), found.alias("found")), "lang", "doc_id")
+    proved = proved.withColumn("folded_root", manifest.fold_proof(F.col("found"), F.col("proof")))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards, by doc_id, and the shard of each if one is added."""
     tree = sharding.shard_tree(regions=3, racks=2, shards=4)
