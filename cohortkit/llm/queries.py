@@ -13,8 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import decontamination, html_extraction, jaccard_join, language_id, license_scan, manifest, packing, quality_rules, sharding, substring_dedup, toxicity, url_filter
-
+from cohortkit.llm import decontamination, filter_audit, html_extraction, jaccard_join, language_id, license_scan, manifest, packing, quality_rules, sharding, substring_dedup, toxicity, url_filter
+from cohortkit.session import run_folder
 
 #: Which parts of the web are wanted.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -108,6 +108,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(table(spark, data_dir, "documents"))
 
 
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from all documents, alone and in every order."""
+    folder = run_folder(spark, "filter_audit")
+    failures = filter_audit.count_failures(spark, f"{data_dir}/documents.parquet", table(spark, data_dir, "labels"), folder)
+    return filter_audit.filter_interactions(failures)
+
+
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of all documents under one root, and whether that root reveals changed texts.
 
