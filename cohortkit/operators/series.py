@@ -175,6 +175,47 @@ def gap_fills(df: DataFrame, value: str) -> DataFrame:
     return out.drop("_cn", "_ff", "_ffm", "_bf", "_bfm", "_off", "_prev_y", "_prev_m", "_next_y", "_next_m")
 
 
+def neighbours(df: DataFrame, value: str) -> DataFrame:
+    """Add the nearest known ``value`` before and after each reading, itself left out.
+
+    New columns: ``at`` (the reading's position in its subject's series, from 1),
+    ``before`` and ``after`` (those values) and ``before_at`` and ``after_at`` (their
+    positions); NULL where there is none.
+    """
+    y, known_at = F.col(value), F.when(F.col(value).isNotNull(), F.col("_pos"))
+    past = _segment_order().rowsBetween(Window.unboundedPreceding, -1)
+    future = Window.partitionBy(KEY, SEG).orderBy(F.col(ORDER).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    a = df.withColumn("_pos", F.row_number().over(_segment_order()))
+    for side, w in (("past", past), ("future", future)):
+        a = a.withColumns({f"_{side}_y": F.last(y, ignorenulls=True).over(w), f"_{side}_at": F.last(known_at, ignorenulls=True).over(w)})
+    summary = a.groupBy(KEY, SEG).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(y, known_at).alias("_last_y"),
+        F.max(known_at).alias("_last_at"),
+        F.min_by(y, known_at).alias("_first_y"),
+        F.min(known_at).alias("_first_at"),
+        *_same_columns(df),
+    ).transform(_keep_same_columns)
+    before, after = _before_segment(), _before_segment(desc=True)
+    carry = summary.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        KEY,
+        SEG,
+        "_off",
+        F.last("_last_y", ignorenulls=True).over(before).alias("_prev_y"),
+        F.last(F.col("_off") + F.col("_last_at"), ignorenulls=True).over(before).alias("_prev_at"),
+        F.last("_first_y", ignorenulls=True).over(after).alias("_next_y"),
+        F.last(F.col("_off") + F.col("_first_at"), ignorenulls=True).over(after).alias("_next_at"),
+    )
+    return a.join(carry, [KEY, SEG], "inner").select(
+        *df.columns,
+        (F.col("_off") + F.col("_pos")).alias("at"),
+        F.coalesce("_past_y", "_prev_y").alias("before"),
+        F.coalesce(F.col("_off") + F.col("_past_at"), "_prev_at").alias("before_at"),
+        F.coalesce("_future_y", "_next_y").alias("after"),
+        F.coalesce(F.col("_off") + F.col("_future_at"), "_next_at").alias("after_at"),
+    )
+
+
 def gap_runs(df: DataFrame, value: str, extra: dict[str, Column] | None = None) -> DataFrame:
     """Maximal runs of consecutive readings whose ``value`` is NULL.
 

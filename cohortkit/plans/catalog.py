@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from cohortkit.plans import participants, readings, surveys
+from cohortkit.plans import location, participants, readings, survey_estimates, surveys
 from cohortkit.streaming import incremental, stream_jobs
 
-_MODULES = [surveys, participants, readings, incremental, stream_jobs]
+_MODULES = [surveys, survey_estimates, participants, readings, location, incremental, stream_jobs]
 
 JOB_NAMES = [
     "prevalence_report", "prevalence_by_race", "prevalence_by_sex", "prevalence_by_age",
@@ -30,6 +30,7 @@ JOB_NAMES = [
     "low_battery_alert_stream",
     "weighted_prevalence_report", "prevalence_by_year", "quarantine_summary", "dropout_by_system",
     "subject_day_coverage", "iterative_sensor_imputation", "imputation_comparison_by_group",
+    "scan_subjects", "donor_matching", "raked_interview_weights", "location_missingness_model", "gap_fill_accuracy",
 ]
 
 

@@ -16,8 +16,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.missing import text_group
-from cohortkit.operators.dedup import latest_readings, reading_keys
+from cohortkit.functions.missing import normalize_nan, text_group
+from cohortkit.operators.dedup import latest_readings, reading_keys, subject_key
 from cohortkit.operators.histogram import histogram
 from cohortkit.operators.iterative import iterative_impute
 from cohortkit.operators.merge import current_readings, merge_readings
@@ -30,6 +30,8 @@ from cohortkit.operators.profile import (
 from cohortkit.operators.series import falls_below, forward_fill, gap_fills, gap_runs, sessions
 from cohortkit.session import run_folder
 from cohortkit.sources.schemas import READING_FEATURES, READING_SCHEMA
+from cohortkit.sources.subjects import scan_subjects as load_subjects
+from cohortkit.sources.subjects import write_subjects
 from cohortkit.sources.tables import read_participants, read_readings
 
 LOW_BATTERY = 0.20
@@ -84,6 +86,18 @@ def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_readings(spark, data_dir, os.path.join(run_folder(spark, "readings_ingest"), "readings"))
 
 
+def scan_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored readings, through a separate set of files per participant and back.
+
+    A participant's files hold only the features that this phone ever sent, and the
+    participant is told by their location. Uploads repeated or corrected stay as they are.
+    """
+    path = os.path.join(run_folder(spark, "scan_subjects"), "sets")
+    raw = read_readings(spark, data_dir).withColumn("uuid", subject_key())
+    write_subjects(raw, path, optional=READING_FEATURES, order="eventid")
+    return normalize_nan(load_subjects(spark, path, READING_SCHEMA)).select(*READING_COLUMNS)
+
+
 UPSERT_CUTOFF = "2016-07-01 00:00:00"
 
 

@@ -15,11 +15,11 @@ from cohortkit.sources.tables import (
     read_table,
     scan_csv,
     scan_json,
-    scan_subjects,
     table_path,
     union_keyed,
 )
 from cohortkit.sources.sinks import export_csv, write_sample, write_table
+from cohortkit.sources.subjects import read_subject, scan_subjects, write_subjects
 
 __all__ = [
     "INTERVIEW_SCHEMA",
@@ -32,6 +32,7 @@ __all__ = [
     "read_participants",
     "read_readings",
     "read_responses",
+    "read_subject",
     "read_table",
     "scan_csv",
     "scan_json",
@@ -39,5 +40,6 @@ __all__ = [
     "table_path",
     "union_keyed",
     "write_sample",
+    "write_subjects",
     "write_table",
 ]

@@ -80,34 +80,11 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return reader.json(path)
 
 
-def scan_subjects(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    key: str = "uuid",
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Load a folder holding one table per subject as one long table.
-
-    A folder laid out as ``<path>/<key>=<value>/...`` gets the key from
-    partition discovery, so a filter on the key prunes whole folders. Any other
-    layout takes the key from each file's name (without extensions).
-    """
-    reader = spark.read.format(fmt).schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    df = reader.option("basePath", path).load(path)
-    if key in df.columns:
-        return df
-    file_name = F.col("_metadata.file_name")
-    return df.withColumn(key, F.regexp_extract(file_name, r"^([^.]+)", 1))
-
-
 def union_keyed(tables: Mapping[str, DataFrame], key: str = "uuid") -> DataFrame:
     """UNION ALL of tables aligned by column name, each tagged with its key.
 
     Columns absent from a table become NULL. For many tables prefer
-    :func:`scan_subjects`, which plans one scan instead of one per table.
+    :func:`cohortkit.sources.subjects.scan_subjects`, which plans one scan instead of one per table.
     """
     out = None
     for value, df in tables.items():

@@ -75,7 +75,7 @@ def test_scan_subjects_from_partition_folders_and_file_names(spark, tmp_path):
     import pyarrow as pa
     import pyarrow.parquet as pq
 
-    from cohortkit.sources.tables import scan_subjects
+    from cohortkit.sources import scan_subjects
 
     from pyspark.sql import types as T
 
@@ -92,7 +92,7 @@ def test_scan_subjects_from_partition_folders_and_file_names(spark, tmp_path):
     by_name.mkdir()
     for uuid, n in [("CCC", 1), ("DDD", 4)]:
         pq.write_table(pa.table({"eventid": list(range(n)), "latitude": [2.0] * n}), str(by_name / f"{uuid}.features.parquet"))
-    df = scan_subjects(spark, str(by_name), schema)
+    df = scan_subjects(spark, str(by_name), schema, suffix=".features")
     assert sorted((r["uuid"], r["count"]) for r in df.groupBy("uuid").count().collect()) == [("CCC", 1), ("DDD", 4)]
 
 
