@@ -186,22 +186,55 @@ def link_pairs(
     race_rule: RaceRule = race_code,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """Every linked (response, interview) pair.
+    """Every linked (response, interview) pair of two small tables.
 
-    The output grows with the product of stratum sizes. A heavy stratum is one
-    hot join key; adaptive execution splits its partition on the larger side
-    (skew join), so no task holds a whole hot stratum of pairs.
+    The output grows with the product of stratum sizes; :func:`link_pairs_evenly`
+    spreads it over tasks.
     """
-    keep = keep if keep is not None else ["DIBEV1"]
-    right = harmonize(interviews, race_rule).select(
+    right = _interview_keys(interviews, race_rule, keep if keep is not None else ["DIBEV1"])
+    return responses.join(right, _same_stratum(), "inner").drop(*_RIGHT_KEYS)
+
+
+#: A stratum is cut into slices of about this many responses and interviews.
+SLICE_ROWS = 256
+_RIGHT_KEYS = ["_sex", "_band", "_race"]  # in the order of STRATUM
+
+
+def _interview_keys(interviews: DataFrame, race_rule: RaceRule, keep: list[str]) -> DataFrame:
+    return harmonize(interviews, race_rule).select(
         F.col("SEX_1").cast("double").alias("_sex"),
         F.col(BAND_COLUMN).cast("double").alias("_band"),
         F.col(RACE_COLUMN).cast("double").alias("_race"),
         *keep,
     )
-    cond = (
-        (F.col("SEX") == F.col("_sex"))
-        & (F.col("_AGEG5YR") == F.col("_band"))
-        & (F.col("_IMPRACE") == F.col("_race"))
-    )
-    return responses.join(right, cond, "inner").drop("_sex", "_band", "_race")
+
+
+def _same_stratum() -> Column:
+    return (F.col("SEX") == F.col("_sex")) & (F.col("_AGEG5YR") == F.col("_band")) & (F.col("_IMPRACE") == F.col("_race"))
+
+
+def link_pairs_evenly(responses: DataFrame, interviews: DataFrame, keep: list[str], pairs_per_task: int) -> DataFrame:
+    """Every linked pair, formed by tasks of about ``pairs_per_task`` pairs each.
+
+    Both tables need their ids, ``response_id`` and ``interview_id``. Each stratum is
+    cut into slices on both sides, and each slice of responses meets each slice of
+    interviews in a join key of its own, so a stratum that holds a third of all rows
+    goes to as many tasks as its pairs need. The rows sent for that are under a
+    hundredth of the pairs in a large stratum. The stratum sizes are counted first; the
+    driver gets one row for each stratum that links.
+    """
+    sizes = linked_strata(responses, interviews).select(*STRATUM, "n_responses", "n_interviews").collect()
+    tasks = max(1, -(-sum(s["n_responses"] * s["n_interviews"] for s in sizes) // pairs_per_task))
+    cuts = [(*(s[c] for c in STRATUM), -(-s["n_responses"] // SLICE_ROWS), -(-s["n_interviews"] // SLICE_ROWS)) for s in sizes]
+    strata = F.broadcast(responses.sparkSession.createDataFrame(cuts, "SEX double, _AGEG5YR double, _IMPRACE double, _rows long, _columns long"))
+
+    def slices(id_column: str, own: str, other: str) -> dict[str, Column]:
+        return {f"_in{own}": F.pmod(F.xxhash64(id_column), F.col(own)), f"_in{other}": F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))}
+
+    # One text as the key: Spark would shuffle again for keys that are floating-point numbers.
+    cell = F.concat_ws(" ", *(F.col(c).cast("long") for c in STRATUM), "_in_rows", "_in_columns")
+    left = responses.join(strata, STRATUM).withColumns(slices("response_id", "_rows", "_columns")).select(*responses.columns, cell.alias("_cell"))
+    right = _interview_keys(interviews, race_code, list(dict.fromkeys(["interview_id", *keep])))
+    right = right.withColumnsRenamed(dict(zip(_RIGHT_KEYS, STRATUM, strict=True))).join(strata, STRATUM)
+    right = right.withColumns(slices("interview_id", "_columns", "_rows")).select(*keep, cell.alias("_cell"))
+    return left.repartition(tasks, "_cell").join(right.repartition(tasks, "_cell"), "_cell").drop("_cell")

@@ -10,13 +10,14 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.functions.missing import nan_to_null
 from cohortkit.functions.recode import age_band, case_flag, race_code, race_code_corrected
 from cohortkit.operators.dedup import distinct_records
 from cohortkit.operators.linkage import (
@@ -24,10 +25,10 @@ from cohortkit.operators.linkage import (
     STRATUM,
     harmonize,
     link_pairs,
+    link_pairs_evenly,
     linked_strata,
     prevalence,
     prevalence_breakdowns,
-    response_strata,
     weighted_breakdowns,
 )
 from cohortkit.operators.linkage import stratum_counts as count_strata
@@ -217,31 +218,24 @@ def count_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def link_surveys(responses: DataFrame, interviews: DataFrame) -> DataFrame:
-    """Linked pairs with the response's ids, demographics and weight and the
-    interview's diabetes answer."""
-    return link_pairs(responses, interviews, keep=["interview_id", "DIBEV1"]).select(
-        "response_id", "interview_id", *PAIR_COLUMNS
-    )
+#: Pairs that one task writes, about: some 50 MB of CSV.
+PAIRS_PER_TASK = 1_000_000
 
 
 PAIR_SCHEMA = "response_id BIGINT, interview_id BIGINT, SEX DOUBLE, _AGEG5YR DOUBLE, " \
     "_IMPRACE DOUBLE, _LLCPWT DOUBLE, DIBEV1 INT"
 
 
-def write_linkage(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+def write_linkage(spark: SparkSession, data_dir: str, out_path: str, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Write every linked pair as CSV with a header (replacing ``out_path``) and
     return the table read back from the file.
 
-    The pairs outnumber the inputs by orders of magnitude, so both sides keep
-    a fixed partition count (the session's shuffle partitions): whichever side
-    adaptive execution streams through the join, the pairs are produced and
-    written by that many tasks.
+    The pairs outnumber the inputs by orders of magnitude, so the number of tasks, and
+    of files, follows from the number of pairs.
     """
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    responses = distinct_records(read_responses(spark, data_dir), "response_id", parts)
-    interviews = distinct_records(read_interviews(spark, data_dir), "interview_id", parts)
-    write_table(link_surveys(responses, interviews), out_path, fmt="csv")
+    responses, interviews = _surveys(spark, data_dir)
+    pairs = link_pairs_evenly(responses, interviews, ["interview_id", "DIBEV1"], pairs_per_task)
+    write_table(pairs.select("response_id", "interview_id", *PAIR_COLUMNS), out_path, fmt="csv")
     return spark.read.option("header", True).schema(PAIR_SCHEMA).csv(out_path)
 
 
@@ -356,45 +350,52 @@ RISK_SCHEMA = (
 
 def risk_training_rows(interviews: DataFrame) -> DataFrame:
     """Interviews with a complete stratum in response-survey codes and a 0/1 label."""
+    complete = F.col("SEX").isin(1.0, 2.0) & F.col("_AGEG5YR").between(1, 13) & F.col("_IMPRACE").between(1, 6)
     return interviews.select(
         F.col("SEX").cast("double").alias("SEX"),
         age_band("AGE_P").cast("double").alias("_AGEG5YR"),
         race_code("HISPAN_I", "MRACBPI2").cast("double").alias("_IMPRACE"),
         case_flag("DIBEV1").cast("double").alias("label"),
-    ).where(_complete_stratum())
-
+    ).where(complete)
 
-def _complete_stratum():
-    return F.col("SEX").isin(1.0, 2.0) & F.col("_AGEG5YR").between(1, 13) & F.col("_IMPRACE").between(1, 6)
 
+def fit_risk_model(train: DataFrame) -> PipelineModel:
+    """Logistic regression of ``label`` on sex, age band and race.
 
-def fit_risk_model(train: DataFrame):
-    """Logistic regression of ``label`` on one-hot sex, age band and race.
-
-    Spark ML runs each optimisation step as a distributed aggregate over the
-    training rows.
+    The rows are counted by stratum and label first (2 x 13 x 6 strata at most), and the
+    model is fitted on these counts. A sex, band or race that is unknown, or that no
+    training row has, counts as the average over the training rows.
     """
-    encoder = OneHotEncoder(
-        inputCols=STRATUM, outputCols=["_sex_v", "_age_v", "_race_v"], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=["_sex_v", "_age_v", "_race_v"], outputCol="features")
-    return Pipeline(stages=[encoder, assembler, LogisticRegression(maxIter=100, regParam=0.0)]).fit(train)
+    spark = train.sparkSession
+    counts = train.groupBy(*STRATUM, "label").agg(F.count("*").cast("double").alias("weight")).collect()
+    total, terms = sum(c["weight"] for c in counts), []
+    for column in STRATUM:
+        levels = sorted({c[column] for c in counts})
+        for level in levels[1:]:
+            share = sum(c["weight"] for c in counts if c[column] == level) / total
+            known = ", ".join(f"{v}D" for v in levels)
+            terms.append(f"CASE WHEN {column} = {level}D THEN 1D WHEN {column} IN ({known}) THEN 0D ELSE {share!r}D END")
+    names = [f"_x{i}" for i in range(len(terms))]
+    coded = SQLTransformer(statement=f"SELECT *{''.join(f', {t} AS {n}' for t, n in zip(terms, names, strict=True))} FROM __THIS__")
+    regression = LogisticRegression(maxIter=200, tol=1e-9, regParam=0.0, weightCol="weight")
+    table = spark.createDataFrame(counts, train.select(*STRATUM, "label", F.lit(1.0).alias("weight")).schema).coalesce(1)
+    return Pipeline(stages=[coded, VectorAssembler(inputCols=names, outputCol="features"), regression]).fit(table)
 
 
 def diabetes_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of case status on sex, age band and race, scored per stratum.
 
-    The model is fitted on distinct interviews with a complete stratum. Each
-    response stratum then gets the modelled probability, its response count
-    and the expected number of cases among its responses, next to the observed
-    interview prevalence.
+    The model is fitted on distinct interviews with a complete stratum. Each response
+    stratum, those with an unknown part included, gets the modelled probability, its
+    response count and the expected number of cases among its responses, next to the
+    observed interview prevalence.
     """
     responses, interviews = _surveys(spark, data_dir)
     train = risk_training_rows(interviews)
     if train.limit(1).count() == 0:
         return spark.createDataFrame([], RISK_SCHEMA)
     model = fit_risk_model(train)
-    strata = response_strata(responses).where(_complete_stratum())
+    strata = responses.groupBy(*(nan_to_null(c).alias(c) for c in STRATUM)).agg(F.count("*").alias("n_responses"))
     observed = train.groupBy(*STRATUM).agg(
         F.count(F.lit(1)).alias("n_interviews"), F.avg("label").alias("observed_prevalence")
     )

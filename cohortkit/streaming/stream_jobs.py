@@ -44,6 +44,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HOUR = 3600
 ALLOWED_LATENESS = 2 * HOUR
+#: How far the order in which rows are read may differ from that of their arrival.
+DISORDER = "1 day"
 LOW_BATTERY = 0.20
 
 
@@ -191,16 +193,17 @@ def _hourly_state(key, batches: Iterator[pd.DataFrame], state: GroupState) -> It
         yield pd.DataFrame(out, columns=["uuid", "window_sec", "n_readings", "mean_battery", "n_missing_location"])
 
 
-def hourly_summary_stream(raw_stream: DataFrame, delay: str = "1 millisecond") -> DataFrame:
+def hourly_summary_stream(raw_stream: DataFrame, disorder: str = DISORDER) -> DataFrame:
     """Per (subject, hour) summaries, each emitted once when final.
 
-    Rows that arrive at the very time the last micro-batch ended with are on
-    time, so the watermark must trail it by ``delay``, a millisecond at least.
+    Many phones upload at once, so files are not read strictly by arrival time. A row
+    is never lost while it is read at most ``disorder`` after rows that arrived later
+    than it; hours stay open for that much longer.
 
     State is kept per (subject, UTC day): at most 86,400 readings, and a heavy
     subject is spread over its days.
     """
-    rows = counted_rows(raw_stream).withWatermark("ingested_at", delay)
+    rows = counted_rows(raw_stream).withWatermark("ingested_at", disorder)
     rows = rows.withColumn("_day", F.floor(F.col("eventid") / 86400))
     out = rows.groupBy("uuid", "_day").applyInPandasWithState(
         _hourly_state, HOURLY_OUTPUT, HOURLY_STATE, "append", GroupStateTimeout.EventTimeTimeout
@@ -236,9 +239,10 @@ def _with_window_start(df: DataFrame) -> DataFrame:
 
 
 def run_hourly_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                      max_files_per_trigger: int | None = None, available_now: bool = True):
+                      max_files_per_trigger: int | None = None, available_now: bool = True,
+                      disorder: str = DISORDER):
     """Append final hourly summaries to the Parquet table at ``output``."""
-    stream = hourly_summary_stream(read_stream(spark, source, max_files_per_trigger))
+    stream = hourly_summary_stream(read_stream(spark, source, max_files_per_trigger), disorder)
     writer = stream.writeStream.format("parquet").option("path", output).outputMode("append")
     return _run(writer, checkpoint, available_now)
 

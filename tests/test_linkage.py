@@ -120,3 +120,38 @@ def test_risk_model_is_calibrated_on_its_training_rows(spark, odd):
         F.sum(vector_to_array("probability")[1]).alias("predicted"), F.sum("label").alias("observed")
     ).first()
     assert abs(totals["predicted"] - totals["observed"]) < 1e-3 * max(totals["observed"], 1)
+
+
+def test_risk_of_every_response_stratum(spark, scratch):
+    interviews = [
+        {"interview_id": k, "SRVY_YR": 2015, "SEX": 1 + k % 2, "MRACBPI2": 1, "HISPAN_I": 12, "AGE_P": 30 if k % 4 < 2 else 70, "DIBEV1": 1 if k % 5 == 0 or k % 12 == 3 else 2}
+        for k in range(120)
+    ]
+    strata = [(1.0, 3.0), (1.0, 11.0), (1.0, 14.0), (9.0, 3.0), (None, None), (2.0, 5.0)]
+    responses = [{"response_id": k, "SEX": s, "_AGEG5YR": b, "_IMPRACE": 1.0} for k, (s, b) in enumerate(strata * 2)]
+    folder = write_tables(scratch, health_interviews=interviews, risk_factor_responses=responses)
+    risk = {(r["SEX"], r["_AGEG5YR"]): r["predicted_risk"] for r in surveys.diabetes_risk_model(spark, folder).collect()}
+    assert risk.keys() == set(strata)
+    # An unknown age is as risky as the ages are on average.
+    low, high = sorted((risk[1.0, 3.0], risk[1.0, 11.0]))
+    assert low < risk[1.0, 14.0] < high
+
+
+def test_hot_stratum_is_written_by_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("cohortkit.operators.linkage.SLICE_ROWS", 8)
+    interview = {"SRVY_YR": 2015, "SEX": 1, "MRACBPI2": 1, "HISPAN_I": 12, "AGE_P": 30, "DIBEV1": 1}
+    response = {"SEX": 1.0, "_AGEG5YR": 3.0, "_IMPRACE": 1.0, "_LLCPWT": 1.0}
+    folder = write_tables(
+        scratch,
+        health_interviews=[interview | {"interview_id": k, "SEX": 1 if k % 9 else 2} for k in range(200)],
+        risk_factor_responses=[response | {"response_id": k, "SEX": 1.0 if k % 7 else 2.0} for k in range(300)],
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        pairs = surveys.write_linkage(spark, folder, f"{scratch}/pairs", pairs_per_task=2000)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    files = [r["count"] for r in pairs.groupBy(F.input_file_name()).count().collect()]
+    assert sum(files) == pairs.select("response_id", "interview_id").distinct().count() == 257 * 177 + 43 * 23
+    assert max(files) < 3 * 2000

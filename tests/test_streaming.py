@@ -105,6 +105,25 @@ def test_late_rows_do_not_count(spark, tmp_path):
     assert [(r["uuid"], r["n_readings"]) for r in got] == [("X", 1)]
 
 
+def test_on_time_rows_count_in_whatever_file_they_are(spark, tmp_path):
+    from tests.tables import reading
+
+    hour = 1_450_000_800 - 1_450_000_800 % 3600
+    # Each file arrived hours before the one that is read before it.
+    files = [[reading("x", hour + 3600 * k + n, ingested=hour + 3600 * k + 60) for n in range(3)] for k in (20, 9, 0, 14)]
+    source = tmp_path / "src"
+    for k, rows in enumerate(files):
+        write_tables(str(tmp_path / str(k)), sensor_readings=rows)
+        source.mkdir(exist_ok=True)
+        pq.write_table(pq.read_table(tmp_path / str(k) / "sensor_readings.parquet"), source / f"{k}.parquet")
+        os.utime(source / f"{k}.parquet", (1_500_000_000 + k, 1_500_000_000 + k))
+    out = str(tmp_path / "hourly")
+    query = stream_jobs.run_hourly_stream(spark, str(source), out, str(tmp_path / "ck"), max_files_per_trigger=1)
+    rows = spark.read.schema(stream_jobs.READING_SCHEMA).parquet(str(source))
+    got = stream_jobs.finalize_hourly(spark, rows, out, stream_jobs.last_watermark_seconds(query))
+    assert [r["n_readings"] for r in got.collect()] == [3] * 4
+
+
 def test_alert_stream_matches_batch(spark, tmp_path):
     from cohortkit.plans.readings import low_battery_alerts
     from tests.test_series import make_readings
