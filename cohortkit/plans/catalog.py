@@ -31,6 +31,7 @@ JOB_NAMES = [
     "weighted_prevalence_report", "prevalence_by_year", "quarantine_summary", "dropout_by_system",
     "subject_day_coverage", "iterative_sensor_imputation", "imputation_comparison_by_group",
     "scan_subjects", "donor_matching", "raked_interview_weights", "location_missingness_model", "gap_fill_accuracy",
+    "distinct_subjects_by_period",
 ]
 
 

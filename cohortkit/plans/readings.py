@@ -21,6 +21,7 @@ from cohortkit.operators.dedup import latest_readings, reading_keys, subject_key
 from cohortkit.operators.histogram import histogram
 from cohortkit.operators.iterative import iterative_impute
 from cohortkit.operators.merge import current_readings, merge_readings
+from cohortkit.operators.periods import count_periods, summarise_days
 from cohortkit.operators.profile import (
     completeness as completeness_of,
     missing_by_key,
@@ -190,6 +191,24 @@ def approx_distinct_dropout_subjects(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+def write_day_summaries(clean: DataFrame, path: str) -> None:
+    """Add one summary per UTC day to those at ``path``: who sent readings, and who had a dropout."""
+    counts = {"n_subjects_est": F.lit(True), "n_dropout_subjects_est": dropout()}
+    summarise_days(clean, event_day(), "uuid", counts).write.mode("append").parquet(path)
+
+
+def distinct_subjects_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participants who sent readings, and who lost location on low battery, in the
+    day, week, four weeks and year up to each day.
+
+    The readings are read once, into a summary per day; all periods are answered from
+    the stored summaries. Up to 16,000 participants are counted exactly.
+    """
+    path = os.path.join(run_folder(spark, "distinct_subjects_by_period"), "days")
+    write_day_summaries(readings(spark, data_dir), path)
+    return count_periods(spark.read.parquet(path), [1, 7, 28, 365])
+
+
 def approx_battery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th battery percentiles per subject.
 
