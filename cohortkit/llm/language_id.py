@@ -27,7 +27,7 @@ TRAINING_DOCS = 500
 #: Bytes of context.
 ORDER = 4
 #: Distinct words whose code lengths a Python worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 UNKNOWN = "und"
 
 _LETTERS = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
@@ -60,19 +60,16 @@ class ContextTrees:
     escape: list[np.ndarray]
 
     @classmethod
-    def fit(cls, counts: list[tuple[str, bytes, int]], order: int = ORDER) -> ContextTrees:
-        """Count the trees on (language, word, occurrences)."""
-        languages = sorted({c[0] for c in counts})
-        data, place, starts = _positions([c[1] for c in counts])
-        lengths = np.diff([*starts, len(data)])
-        language = np.repeat([languages.index(c[0]) for c in counts], lengths)
-        times = np.repeat(np.array([c[2] for c in counts], dtype=np.float64), lengths)
-        grams, bits, escape, value = [], [], [], np.zeros_like(data)
-        for k in range(order + 1):
-            value = data if k == 0 else value + (np.roll(data, k) << (8 * k))
-            # The blank before a word is a context, never a byte to predict.
-            at = (place >= k) & (place >= 1)
-            own, row = np.unique(value[at], return_inverse=True)
+    def fit(cls, counts: pa.Table) -> ContextTrees:
+        """Freeze the trees on rows of lang, k, gram (k + 1 bytes as a number) and n, its occurrences."""
+        names = counts["lang"].combine_chunks().dictionary_encode()
+        languages = sorted(names.dictionary.to_pylist())
+        language = np.array([languages.index(name) for name in names.dictionary.to_pylist()])[names.indices.to_numpy()]
+        order, gram, times = (counts[c].to_numpy() for c in ("k", "gram", "n"))
+        grams, bits, escape = [], [], []
+        for k in range(int(order.max()) + 1):
+            at = order == k
+            own, row = np.unique(gram[at], return_inverse=True)
             n = np.zeros((len(own), len(languages)))
             np.add.at(n, (row, language[at]), times[at])
             context, parent = np.unique(own >> 8, return_inverse=True)
@@ -111,6 +108,27 @@ class ContextTrees:
         return np.add.reduceat(out, starts, axis=0)
 
 
+def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of up to ORDER + 1 bytes in rows of lang, word and count."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names = batch.column(0).dictionary_encode()
+        data, place, starts = _positions([w.encode() for w in batch.column(1).to_pylist()])
+        lengths = np.diff([*starts, len(data)])
+        language, times = (np.repeat(x.to_numpy(zero_copy_only=False).astype(np.int64), lengths) for x in (names.indices, batch.column(2)))
+        value = np.zeros_like(data)
+        for k in range(ORDER + 1):
+            value = data if k == 0 else value + (np.roll(data, k) << (8 * k))
+            # The blank before a word is a context, never a byte to predict.
+            at = (place >= k) & (place >= 1)
+            found, row = np.unique(language[at] << 40 | value[at], return_inverse=True)
+            n = np.zeros(len(found), np.int64)
+            np.add.at(n, row, times[at])
+            columns = [names.dictionary.take(pa.array(found >> 40)), pa.array(np.full(len(found), k, np.int32)), pa.array(found & ((1 << 40) - 1)), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "k", "gram", "n"])
+
+
 class _Reader:
     """Sums code lengths over texts, remembering those of words."""
 
@@ -139,16 +157,16 @@ def fit_languages(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> Co
     """Context trees from rows of text and lang; None if no row has both and a letter.
 
     About training_docs rows of each language are taken, or all if it has fewer,
-    spread over all by a hash of the text; what reaches the driver is the word
-    counts of that many texts.
+    spread over all by a hash of the text. The driver gets the counts of byte
+    strings in that many texts. Rows that repeat count again.
     """
     rows = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string"))
     shares = rows.groupBy("lang").agg((F.lit(training_docs) / F.count("*")).alias("share"))
     words = F.explode(F.split(F.lower("text"), r"[\x00-\x60\x7B-\x7F]+")).alias("word")
     picked = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
-    counts = picked.select("lang", words).where("word != ''").groupBy("lang", "word").count().collect()
-    counts = [(r["lang"], w, r["count"]) for r in counts for w in letter_words(r["word"])]
-    return ContextTrees.fit(sorted(counts)) if counts else None
+    counts = picked.select("lang", words).where("word != ''").groupBy("lang", "word").count()
+    contexts = counts.mapInArrow(_count_contexts, "lang string, k int, gram bigint, n bigint").groupBy("lang", "k", "gram").agg(F.sum("n").alias("n")).toArrow()
+    return ContextTrees.fit(contexts) if contexts.num_rows else None
 
 
 def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
@@ -169,7 +187,7 @@ def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
         for batch in batches:
             names, scores = [], []
             for text in batch.column(place).to_pylist():
-                words = letter_words(text) if reader and text and any(map(str.isalpha, text)) else []
+                words = letter_words(text.lower()) if reader and text and any(map(str.isalpha, text)) else []
                 if not words:
                     names.append(UNKNOWN)
                     scores.append(0.0)

@@ -1,5 +1,9 @@
+import math
 import random
 import zlib
+from collections import Counter
+
+import pytest
 
 from cohortkit.llm.html_extraction import EXAMPLES, Page, TreeModel, extract_text
 from cohortkit.llm.language_id import fit_languages, predict_languages
@@ -60,6 +64,39 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in predict_languages(docs, fit_languages(known.limit(0))).collect()} == {"und"}
 
 
+def test_capitals_do_not_change_the_language(spark):
+    ukrainian, russian = "погода сьогодні гарна і світить сонце", "погода сегодня хорошая и светит солнце"
+    trees = fit_languages(spark.createDataFrame([(ukrainian, "uk"), (russian, "ru")], "text string, lang string"))
+    docs = spark.createDataFrame([(t,) for t in (ukrainian, ukrainian.upper(), russian, russian.upper())], "text string")
+    assert [r["lang_pred"] for r in predict_languages(docs, trees).collect()] == ["uk", "uk", "ru", "ru"]
+
+
+def test_code_lengths_equal_a_plain_implementation(spark):
+    texts = {"a": ["abra cadabra abra", "bar"], "b": ["barbar aba", "é"]}
+    trees = fit_languages(spark.createDataFrame([(t, lang) for lang, ts in texts.items() for t in ts], "text string, lang string"))
+
+    def code_length(word, lang):
+        seen = Counter()
+        for w in (" " + w for t in texts[lang] for w in t.split()):
+            w = w.encode()
+            seen.update((w[i - k : i], w[i]) for i in range(1, len(w)) for k in range(min(i, 4) + 1))
+        total, raw = 0.0, (" " + word).encode()
+        for i in range(1, len(raw)):
+            for k in range(min(i, 4), -1, -1):
+                after = {b: n for (context, b), n in seen.items() if context == raw[i - k : i]}
+                if raw[i] in after:
+                    total -= math.log2(after[raw[i]] / (sum(after.values()) + len(after)))
+                    break
+                if after:
+                    total -= math.log2(len(after) / (sum(after.values()) + len(after)))
+            else:
+                total += 8
+        return total
+
+    for word in ("abra", "barb", "zebra", "é", "x"):
+        assert trees.word_bits([word.encode()])[0].tolist() == pytest.approx([code_length(word, lang) for lang in ("a", "b")]), word
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(f"the weather is nice on day {'x' * k}", "en") for k in range(400)] + [("das wetter ist schön", "de"), ("die sonne scheint", "de")]
     trees = fit_languages(spark.createDataFrame(rows, "text string, lang string"), training_docs=5)
