@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in slices of about this many bytes (one text at least).
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 #: Characters between words: space and the controls 09 to 0D.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -47,7 +47,7 @@ _tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(n, SLICE_BYTES).bit_length()
+    size = 1 << (max(n, SLICE_BYTES) - 1).bit_length()
     if size not in _tables:
         _tables.clear()
         _tables[size] = _powers(_BASE, size), _powers(_UNIT, size)
