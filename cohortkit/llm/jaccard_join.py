@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.components import connected_components
-from cohortkit.llm.words import Words, batch_words, mix, window_hashes
+from cohortkit.llm.words import Words, batch_words, mix, short_batches, window_hashes
 from cohortkit.session import ensure_checkpoint_dir
 
 #: Orders besides the first, in which candidates must share a prefix token too.
@@ -225,6 +225,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     its component_id is null. Rows with one doc_id are one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    with short_batches(docs.sparkSession):
+        return _similar_groups(docs, width, percent)
+
+
+def _similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sized = _sets(docs, width, percent, _count_common(docs, width)).where("n_shingles > 0 AND doc_id IS NOT NULL")
     columns = ["sketch", "prefix", *(f"other{k}" for k in range(FURTHER_ORDERS))]
     nodes = sized.groupBy("set_a", "set_b", "n_shingles").agg(F.min(F.struct(F.col("doc_id").alias("node"), *columns)).alias("of"))
@@ -279,7 +284,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """docs with only the least doc_id of each group of similar texts, once; rows without an id stay."""
     ids = similar_groups(docs, width, percent).where("doc_id IS NOT NULL").groupBy("doc_id")
-    ids = ids.agg(F.count("*").alias("n"), F.max(F.col("component_id") != F.col("doc_id")).alias("is_copy")).where("n > 1 OR is_copy").checkpoint()
+    with short_batches(docs.sparkSession):
+        ids = ids.agg(F.count("*").alias("n"), F.max(F.col("component_id") != F.col("doc_id")).alias("is_copy")).where("n > 1 OR is_copy").checkpoint()
     single = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
     repeated = docs.join(ids.where("NOT is_copy").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
     return single.union(repeated.dropDuplicates(["doc_id"]))

@@ -8,14 +8,19 @@ slices of bounded size, which bounds the memory of a task whatever the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Texts are handled in slices of about this many bytes (one text at least).
 SLICE_BYTES = 1 << 19
 
+#: Texts that are sent to Python at once where short_batches holds.
+BATCH_ROWS = 1000
+
 #: Characters between words: space and the controls 09 to 0D.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: Everything in ASCII that is neither a letter nor a digit.
@@ -25,6 +30,18 @@ _ODD = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
+@contextmanager
+def short_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started meanwhile send texts to Python in short batches, as both sides hold whole ones in memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values one-to-one; each seed gives another order."""
     x = values.astype(np.uint64) + np.uint64((seed + 1) * _ODD & _MASK)
