@@ -286,6 +286,12 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     ids = similar_groups(docs, width, percent).where("doc_id IS NOT NULL").groupBy("doc_id")
     with short_batches(docs.sparkSession):
         ids = ids.agg(F.count("*").alias("n"), F.max(F.col("component_id") != F.col("doc_id")).alias("is_copy")).where("n > 1 OR is_copy").checkpoint()
-    single = docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.join(ids.where("NOT is_copy").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    few = ids.count() <= SENT_IDS
+
+    def sent(found: DataFrame) -> DataFrame:
+        """Sent to all tasks if they are few enough, so that texts stay where they are."""
+        return F.broadcast(found.select("doc_id")) if few else found.select("doc_id")
+
+    single = docs.join(sent(ids), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.join(sent(ids.where("NOT is_copy")), "doc_id", "left_semi").select(*docs.columns)
     return single.union(repeated.dropDuplicates(["doc_id"]))
