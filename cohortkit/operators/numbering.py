@@ -23,6 +23,8 @@ def number_within(rows: DataFrame, groups: list[str], by: list[str], name: str,
     before = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     names = {c: f"_of_{i}" for i, c in enumerate([*groups, "_block"])}
     starts = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0))).drop("_size").withColumnsRenamed(names)
+    # Rows that a join has dealt out by group alone would else stay so, a whole group in one task.
+    rows = rows.repartition(*groups, "_block")
     inside = Window.partitionBy(*groups, "_block").orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("_before", F.coalesce(F.sum(taken).over(inside), F.lit(0)))
     same = [F.col(c).eqNullSafe(F.col(of)) for c, of in names.items()]
