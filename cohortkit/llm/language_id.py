@@ -27,7 +27,7 @@ TRAINING_DOCS = 500
 #: Bytes of context.
 ORDER = 4
 #: Distinct words whose code lengths a Python worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 100_000
 UNKNOWN = "und"
 
 _LETTERS = bytes(c if c >= 128 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
