@@ -1,12 +1,12 @@
 """Extract the main text of web pages with a graphical model over the DOM tree.
 
-Every block element is content or boilerplate. Its tag, its class and id words, and
-the length and links of its text speak for one or the other; so does its parent,
-since children mostly are what their parent is. Messages passed up the tree and down
-again give each block's exact probability given the whole page.
+Every block element is content, boilerplate, or part of the frame that holds both.
+Its tag, its class and id names, and the length and links of its text speak for one
+of them; so does its parent: boilerplate holds boilerplate, an article mostly holds
+content, and the frame holds anything. Messages passed up the tree and down again
+give each block's exact probabilities given the whole page.
 
-The model is counted on labelled pages: examples below, and a sample of pages that
-mark their article themselves.
+The model is counted on labelled pages of many layouts, with and without telling names.
 """
 
 from __future__ import annotations
@@ -17,18 +17,19 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: The most that a trait weighs, in log odds: size, links and plain tags little, so that what stands around a block
-#: can outvote its looks, and names that tell a part of the page more.
-MOST_LOOKS, MOST_NAME = 0.7, 6.0
-#: The examples count as much as so many pages each.
-EXAMPLE_WEIGHT = 50
-#: Pages, about, and characters of one that a model is fitted on.
-TRAINING_PAGES, TRAINING_CHARS = 500, 50_000
+#: What a block is.
+OTHER, CONTENT, FRAME = range(3)
+#: The most that a trait weighs, in log odds: looks little, so that what stands around a block can outvote them,
+#: and whole names more than the parts of compound ones.
+MOST_WEIGHT = {"size": 2.0, "links": 3.0, "part": 1.0, "tag": 6.0, "name": 6.0}
+#: The least probability of any kind of block under any other.
+LEAST_STEP = 0.01
 
 # Elements whose text runs on in the text around them, formulas included; all others are blocks.
 INLINE = set(
@@ -42,25 +43,19 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = {"script", "style", "title", "textarea"}
 # Other elements whose content is no text of the page; without an end tag they have none.
 HIDDEN = set("button iframe noscript object select svg template".split())
-# Elements that mark content or boilerplate by their name.
-CONTENT_TAGS = {"article", "main"}
-OTHER_TAGS = {"nav", "footer", "header", "aside", "form", "menu", "dialog"}
-# Words in class and id that do.
-CONTENT_WORDS = set("article content post entry story main body text".split())
-OTHER_WORDS = set(
-    "ad ads advert advertisement banner breadcrumb comment comments consent cookie cookies disqus footer form header login menu nav navbar "
-    "navigation newsletter notice pagination popup promo related respond share sharing sidebar social sponsored subscribe toolbar widget".split()
-)
 
-# Made-up pages whose blocks are labelled by a data-main attribute, 1 or 0, which holds for all within.
-EXAMPLES = [
-    "<body><div class=menu data-main=0><ul><li><a>Home</a><li><a>News</a></ul></div><div id=content data-main=1><h1>Title of a page</h1><p>"
-    + "A long paragraph of the article. " * 9 + "<p>Another one, shorter.<ul><li>a point</ul></div><div class=sidebar data-main=0><p>Read this too</div></body>",
-    "<body><main data-main=1><h2>Heading</h2><p>" + "Prose goes on here. " * 12 + "<blockquote>quoted words</blockquote><div class=comments data-main=0><h3>Comments</h3>"
-    "<div class=comment><p>" + "I think so too, as a reader. " * 4 + "</div></div></main><div class='cookie notice' data-main=0><p>We use cookies.</div></body>",
-    "<body><header data-main=0><div>Site name</div></header><article data-main=1><header><h1>Headline</h1></header><p>" + "News of the day. " * 12
-    + "<aside data-main=0><p><a>Related</a></aside><div class=ad data-main=0>Buy now.</div></article><form data-main=0><p>Your mail</form><footer data-main=0><p>Imprint</footer></body>",
-]
+# Containers without a meaning of their own.
+PLAIN = {"div", "section", "td"}
+
+# Elements that hold the article in the labelled pages; those without a name can hold anything elsewhere.
+ARTICLES = ["article", "main", "div class=content", "div id=content", "div class=post", "div class=entry-content", "div class=article-body", "section class=story"]
+ARTICLES += ["div id=main", "div class=text", "div class=col-8", "div class=row", "div", "section", "td", ""]
+# Elements beside or within the article that are none of it, by what they hold.
+LINKS = ["nav", "header", "aside", "menu", "div class=menu", "div class=nav", "div class=navbar", "div id=navigation", "div class=site-header", "div class=header", "ul class=breadcrumb"]
+LINKS += ["div class=sidebar", "div class=related", "div class=social-links", "div class=share", "div class=pagination", "div class=tags", "div", "td"]
+NOTES = ["footer", "div class=footer", "div class=site-footer", "div class=ad", "div class=ads", "div class=advert", "div class=advertisement", "div class=banner", "div class=promo"]
+NOTES += ["div class=sponsored", "div class=cookie-notice", "div class=cookies", "div class=notice", "div class=popup", "div class=newsletter", "dialog", "form", "div class=login", "div class=widget"]
+REPLIES = ["div class=comments", "div id=comments", "section class=comment-list", "div class=comment", "div class=comment-body", "div class=respond", "div id=disqus_thread"]
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<closes>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?=>)|[^>]*)>|<[!?/][^>]*>",
@@ -68,7 +63,7 @@ _TOKEN = re.compile(
 )
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.IGNORECASE) for tag in RAW}
 _RAW_END_IN_SVG = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|(?=</svg[\s/>])", re.IGNORECASE) for tag in RAW}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _LABEL = re.compile(r"""\bdata-main\s*=\s*["']?([01])""")
 _CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -110,14 +105,20 @@ class Block:
 
     parent: int
     tag: str
-    words: set[str]
+    names: set[str]
     label: int | None = None
     chars: int = 0
     linked: int = 0
 
     def traits(self) -> list[str]:
-        links = round(3 * self.linked / self.chars) if self.chars else "none"
-        return [f"tag {self.tag}", f"size {min(self.chars, 2000).bit_length() // 2}", f"links {links}", *(f"word {w}" for w in self.words)]
+        """What speaks for a kind of block; a plain container says nothing, however many lie in each other."""
+        parts = {part for name in self.names if len(found := re.findall("[a-z]+", name)) > 1 for part in found}
+        out = [*(f"name {n}" for n in self.names), *(f"part {p}" for p in parts)]
+        if self.tag not in PLAIN:
+            out.append(f"tag {self.tag}")
+        if self.chars:
+            out += [f"size {min(self.chars, 2000).bit_length() // 2}", f"links {round(3 * self.linked / self.chars)}"]
+        return out
 
 
 @dataclass
@@ -163,7 +164,7 @@ class Page:
                 continue
             while len(open_) > 1 and (old := page.blocks[open_[-1]].tag) in _CLOSED_BY_NEXT and (old == "p" or old == tag):
                 open_.pop()
-            names = {w for m in _NAMES.findall(rest) for w in re.split(r"[^a-z]+", m.lower()) if w}
+            names = {name for found in _NAMES.findall(rest) for name in found.strip("\"'").lower().split()}
             label = _LABEL.search(rest)
             page.blocks.append(Block(open_[-1], tag, names, int(label[1]) if label else None))
             if tag not in VOID and not rest.endswith("/"):
@@ -174,84 +175,100 @@ class Page:
         return page
 
     def labels(self) -> list[int]:
-        """What each block is by its own mark or its nearest marked ancestor's; boilerplate outside of all."""
+        """What each block is by its own mark or its nearest marked ancestor's; frame outside of all."""
         out = []
         for b in self.blocks:
-            own = b.label
-            if own is None and (b.tag in OTHER_TAGS or b.words & OTHER_WORDS):
-                own = 0
-            elif own is None and (b.tag in CONTENT_TAGS or b.words & CONTENT_WORDS):
-                own = 1
-            inherited = out[b.parent] if b.parent >= 0 else 0
-            # Within boilerplate nothing is content, and an article's own header is.
-            out.append(inherited if own is None or (inherited == 0 and own == 1 and self._inside_other(b)) else int(own or (b.tag == "header" and inherited)))
+            out.append(b.label if b.label is not None else out[b.parent] if b.parent >= 0 else FRAME)
         return out
 
-    def _inside_other(self, block: Block) -> bool:
-        while block.parent >= 0:
-            block = self.blocks[block.parent]
-            if block.tag in OTHER_TAGS or block.words & OTHER_WORDS:
-                return True
-        return False
+
+def _element(kind: str, label: int, inner: str) -> str:
+    """An element of this tag and name, marked with its label; a cell comes with its table."""
+    html_ = f"<{kind} data-main={label}>{inner}</{kind.split()[0]}>"
+    return f"<table><tr>{html_}</table>" if kind == "td" else html_
+
+
+def labelled_pages() -> Iterator[str]:
+    """Made-up pages in which every kind of article stands with every kind of other element, inside and beside it.
+
+    A data-main attribute tells content (1) from boilerplate (0) and holds for all within.
+    """
+    says = "Some prose that goes on for a while, as articles do. "
+    listed = "<ul>" + "<li><a>A page</a>" * 5 + "</ul>"
+    others = [_element(kind, OTHER, inner) for kind in LINKS for inner in (listed, "<a>A page</a> <a>Another</a>")]
+    others += [_element(kind, OTHER, inner) for kind in NOTES for inner in ("<p>A short note.", "A note. <a>More</a>")]
+    others += [_element(kind, OTHER, f"<h3>Replies</h3><div><p>{says * n}</div><p>{says}") for kind in REPLIES for n in (1, 6)]
+    for k, kind in enumerate(ARTICLES):
+        for j, other in enumerate(others):
+            beside, within = others[(j + 7 * k + 1) % len(others)], others[(j + 11 * k + 5) % len(others)]
+            blocks = ["<h1>A title of some words</h1>", f"<p>{says * (1 + (j + k) % 9)}</p>", f"<p>{says * 5}</p>", "<h2>Part</h2>", f"<p>{says * 2}</p>"]
+            blocks += ["<ul>" + "<li>a point<li>a longer point" * 3 + ("<li><a>a link</a>" if j % 3 == 1 else "") + "</ul>"]
+            blocks += [[f"<blockquote><p>{says}</blockquote>", "<div><p>Short.</p></div>", "<table><tr><td>12<td>13</table>", f"<div>{says}</div>"][j % 4]]
+            if not kind:  # the article stands in the page itself
+                article = "".join(re.sub(r"^<(\w+)", r"<\1 data-main=1", block) for block in blocks)
+            else:
+                article = _element(kind, CONTENT, "".join(blocks) + (within if j % 2 and kind != "td" else ""))
+            page = other + article + beside
+            yield f"<html><head></head><body>{f'<div>{page}</div>' if j % 3 == 0 else page}</body></html>"
 
 
 @dataclass
 class TreeModel:
-    """Log odds of content for each trait, and the probability of content under a parent of either kind."""
+    """Log weights of each trait for the three kinds of blocks, and step[s][t], the probability of t under a parent s."""
 
-    trait: dict[str, float]
-    child: tuple[float, float]
+    trait: dict[str, list[float]]
+    step: list[list[float]]
 
     @classmethod
     def fit(cls, pages: Iterable[Page]) -> TreeModel:
-        seen, child, total = (Counter(), Counter()), [[1, 1], [1, 1]], [0, 0]
+        """Count the traits of blocks and of parents and children on labelled pages."""
+        kinds = (OTHER, CONTENT, FRAME)
+        seen, total, steps = [Counter() for _ in kinds], [0] * 3, [[1] * 3 for _ in kinds]
         for page in pages:
             labels = page.labels()
             for block, label in zip(page.blocks[1:], labels[1:], strict=True):
                 seen[label].update(block.traits())
                 total[label] += 1
-                child[labels[block.parent]][label] += 1
-        odds = {t: math.log((seen[1][t] + 0.5) / (total[1] + 1) * (total[0] + 1) / (seen[0][t] + 0.5)) for t in seen[0] | seen[1]}
-        named = {f"tag {t}" for t in CONTENT_TAGS | OTHER_TAGS}
-        odds = {t: max(-most, min(most, x)) for t, x in odds.items() for most in [MOST_NAME if t in named or t.startswith("word ") else MOST_LOOKS]}
-        return cls(odds, tuple(min(max(n[1] / sum(n), 0.02), 0.85) for n in child))
-
-    def marginals(self, page: Page) -> list[float]:
-        """Probability that each block is content: sum-product up the tree, then down."""
-        n = len(page.blocks)
-        own = [[1.0, 0.0]]
-        for b in page.blocks[1:]:
-            odds = sum(self.trait.get(t, 0.0) for t in b.traits())
-            p = 1 / (1 + math.exp(-min(max(odds, -20), 20)))
-            own.append([1 - p, p])
-        step = [[1 - p, p] for p in self.child]
-        below, up = [list(x) for x in own], [[1.0, 1.0]] * n
-        for k in range(n - 1, 0, -1):
-            up[k] = [sum(step[s][t] * below[k][t] for t in (0, 1)) for s in (0, 1)]
-            parent = below[page.blocks[k].parent]
-            parent[0], parent[1] = parent[0] * up[k][0], parent[1] * up[k][1]
-            if (size := parent[0] + parent[1]) < 1e-100:
-                parent[0], parent[1] = parent[0] / size, parent[1] / size
+                steps[labels[block.parent]][label] += 1
+        weights = {}
+        for trait in set().union(*seen):
+            logs = [math.log((seen[t][trait] + 0.5) / (total[t] + 1)) for t in kinds]
+            # Content and boilerplate are weighed against each other, whatever the frame is like.
+            middle, most = (logs[OTHER] + logs[CONTENT]) / 2, MOST_WEIGHT[trait.split()[0]] / 2
+            weights[trait] = [max(-most, min(most, x - middle)) for x in logs]
+        return cls(weights, [[max(LEAST_STEP, n / sum(row)) for n in row] for row in steps])
+
+    def marginals(self, page: Page) -> list[list[float]]:
+        """Probabilities of each block's kinds: sum-product up the tree, then down."""
+        kinds = (OTHER, CONTENT, FRAME)
+        below = [[0.0, 0.0, 1.0]]
+        for block in page.blocks[1:]:
+            known = [self.trait[t] for t in block.traits() if t in self.trait]
+            logs = [sum(w[t] for w in known) for t in kinds]
+            below.append([math.exp(max(x - max(logs), -40)) for x in logs])
+        up = [[1.0] * 3 for _ in page.blocks]
+        for k in range(len(page.blocks) - 1, 0, -1):
+            up[k] = [sum(self.step[s][t] * below[k][t] for t in kinds) for s in kinds]
+            parent = page.blocks[k].parent
+            both = [b * u for b, u in zip(below[parent], up[k], strict=True)]
+            below[parent] = [max(x / max(both), 1e-100) if x else 0.0 for x in both]
         belief = [below[0]]
-        for k in range(1, n):
+        for k in range(1, len(page.blocks)):
             above = [b / u for b, u in zip(belief[page.blocks[k].parent], up[k], strict=True)]
-            both = [below[k][t] * sum(above[s] * step[s][t] for s in (0, 1)) for t in (0, 1)]
-            size = sum(both) or 1.0
-            belief.append([x / size for x in both])
-        return [b[1] for b in belief]
+            both = [below[k][t] * sum(above[s] * self.step[s][t] for s in kinds) for t in kinds]
+            belief.append([x / sum(both) for x in both])
+        return belief
 
     def main_text(self, source: str | None) -> str:
         page = Page.parse(source or "")
         content = self.marginals(page)
-        return "\n".join(text for block, text in page.pieces if content[block] >= 0.5)
+        return "\n".join(text for block, text in page.pieces if content[block][CONTENT] >= 0.5)
 
 
-def fit_extraction(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> TreeModel:
-    """Fit on the examples and about training_pages pages with an article, picked by a hash of the html."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]") & (F.length("html") <= TRAINING_CHARS)).select("html")
-    share = min(1.0, training_pages / max(1, marked.count()))
-    rows = marked.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20))).collect()
-    return TreeModel.fit(map(Page.parse, EXAMPLES * EXAMPLE_WEIGHT + sorted(r["html"] for r in rows)))
+@cache
+def layout_model() -> TreeModel:
+    """The model of the labelled pages."""
+    return TreeModel.fit(map(Page.parse, labelled_pages()))
 
 
 def extract_text(pages: DataFrame, model: TreeModel) -> DataFrame:

@@ -99,7 +99,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
-    found = html_extraction.extract_text(pages, html_extraction.fit_extraction(pages))
+    found = html_extraction.extract_text(pages, html_extraction.layout_model())
     return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

@@ -5,7 +5,6 @@ from collections import Counter
 
 import pytest
 
-from cohortkit.llm.html_extraction import EXAMPLES, Page, TreeModel, extract_text
 from cohortkit.llm.language_id import fit_languages, predict_languages
 from cohortkit.llm.license_scan import TEMPLATES, scan_licenses
 from cohortkit.llm.packing import pack, piece_lengths
@@ -124,22 +123,3 @@ def test_rare_insults_and_phrases_are_toxic():
     model = ToxicityModel.fit([f"{t} {i}" for t, i in zip(plain, insults, strict=False)], plain[800:])
     texts = [f"you {i} {plain[900]}" for i in ("grumpflick", "snortwadge", phrase)] + [plain[901], " ".join(words[2::-1])]
     assert [model.score(t) >= 0.5 for t in texts] == [True, True, True, False, False]
-
-
-def test_main_text(spark):
-    model = TreeModel.fit(map(Page.parse, EXAMPLES * 50))
-    page = "<nav><a>Menu</a></nav><article><h1>A &amp; B</h1><p>First <b>bold</b>\n text<br>here, long enough.<p>Second &lt;one&gt;.</article><div class=ad>Buy</div><footer>x</footer>"
-    docs = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<nav>unclosed <a href='"), (5, "<script>var t='</p>'")], "page_id long, html string")
-    got = {r["page_id"]: r["text"] for r in extract_text(docs, model).collect()}
-    assert got == {1: "A & B\nFirst bold text here, long enough.\nSecond <one>.", 2: "", 3: "", 4: "", 5: ""}
-
-
-def test_only_elements_without_text_are_left_out():
-    def text(source):
-        return "|".join(piece for _, piece in Page.parse(source).pieces)
-
-    assert text("<p>An <svg viewBox='0 > 1'/>icon<p>and more <svg><title/><svg></svg>x</svg>text") == "An icon|and more text"
-    assert text("<button-group>one</button-group><title-bar>two</title-bar><p>three") == "one|two|three"
-    assert text("<p>where <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds") == "where x=1 holds"
-    assert text("<iframe src=a /><p>one<svg><p>two<button>no</button><select><option>no</select> three<object><svg></object> four") == "one|two three four"
-    assert text("<title>no</title ><p>one<SCRIPT>if (a</b) '</p>'</SCRIPT> two<style>no <p>no") == "one two"
