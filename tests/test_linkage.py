@@ -1,5 +1,7 @@
 """Survey linkage: the two-row golden join and pre-aggregated prevalence."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from cohortkit.operators.linkage import (
@@ -155,3 +157,16 @@ def test_hot_stratum_is_written_by_many_tasks(spark, scratch, monkeypatch):
     files = [r["count"] for r in pairs.groupBy(F.input_file_name()).count().collect()]
     assert sum(files) == pairs.select("response_id", "interview_id").distinct().count() == 257 * 177 + 43 * 23
     assert max(files) < 3 * 2000
+
+
+def test_written_pairs_take_few_bytes(spark, scratch):
+    interview = {"SRVY_YR": 2015, "SEX": 1, "MRACBPI2": 1, "HISPAN_I": 12, "AGE_P": 30}
+    response = {"SEX": 1.0, "_AGEG5YR": 3.0, "_IMPRACE": 1.0}
+    folder = write_tables(
+        scratch,
+        health_interviews=[interview | {"interview_id": 10**6 + 7 * k, "DIBEV1": 1 + k % 2} for k in range(300)],
+        risk_factor_responses=[response | {"response_id": 10**6 + 3 * k, "_LLCPWT": 100 + k / 7} for k in range(300)],
+    )
+    pairs = surveys.write_linkage(spark, folder, f"{scratch}/pairs")
+    assert pairs.distinct().count() == 300 * 300
+    assert sum(f.stat().st_size for f in Path(scratch, "pairs").iterdir()) < 10 * 300 * 300
