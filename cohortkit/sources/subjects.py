@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.missing import FLOAT_TYPES
-from cohortkit.session import run_folder
+from cohortkit.session import run_folder, shared_listing
 
 _NULL = "null"
 _PREFIX = "id-"
@@ -82,22 +82,26 @@ def scan_subjects(
     ``<key>=<value>`` prunes whole folders; for encoded ones, see :func:`read_subject`.
     """
     schema = T.StructType([f for f in schema.fields if f.name != key])
-    found = _reader(spark, schema, fmt).option("basePath", path).load(path).columns
-    if key + _ENCODED in found:
-        rows = _reader(spark, _add_text(schema, key + _ENCODED), fmt).load(path)
-        return rows.withColumn(key, decode_key(key + _ENCODED)).drop(key + _ENCODED)
-    if key in found:
-        return _reader(spark, _add_text(schema, key), fmt).load(path)
+    with shared_listing(spark):
+        rows = _reader(spark, schema, fmt).option("basePath", path).load(path)
+        named = next((c for c in (key + _ENCODED, key) if c in rows.columns), None)
+        if named:  # again, so that names are not taken for numbers
+            rows = _reader(spark, _add_text(schema, named), fmt).load(path)
+    if named == key + _ENCODED:
+        return rows.withColumn(key, decode_key(named)).drop(named)
+    if named:
+        return rows
     # Spark gives the name as in a URI, where + stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     ending = F.concat(F.lit(suffix), F.regexp_extract(name, rf"(\.{fmt}(\.\w+)?)?$", 0))
-    return _reader(spark, schema, fmt).load(path).withColumn(key, F.substring(name, F.lit(1), F.length(name) - F.length(ending)))
+    return rows.withColumn(key, F.substring(name, F.lit(1), F.length(name) - F.length(ending)))
 
 
 def read_subject(spark: SparkSession, path: str, schema: T.StructType, subject: str, key: str = "uuid") -> DataFrame:
     """The rows of one subject from sets written by :func:`write_subjects`; opens no other set."""
     schema = T.StructType([f for f in schema.fields if f.name != key])
-    rows = _reader(spark, _add_text(schema, key + _ENCODED), "parquet").load(path)
+    with shared_listing(spark):
+        rows = _reader(spark, _add_text(schema, key + _ENCODED), "parquet").load(path)
     return rows.where(F.col(key + _ENCODED) == encode_key(F.lit(subject))).withColumn(key, F.lit(subject)).drop(key + _ENCODED)
 
 

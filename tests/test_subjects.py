@@ -40,3 +40,17 @@ def test_subjects_named_by_others(spark, tmp_path):
 def test_no_rows(spark, scratch):
     write_subjects(spark.createDataFrame([], SCHEMA), f"{scratch}/sets", optional=["x"])
     assert scan_subjects(spark, f"{scratch}/sets", SCHEMA).count() == 0
+
+
+def test_few_tasks_list_many_subjects(spark, scratch):
+    rows = spark.range(100).selectExpr("CAST(id AS STRING) AS uuid", "id AS eventid", "1.5D AS x", "'v' AS `a b`")
+    write_subjects(rows, f"{scratch}/sets")
+    tracker = spark.sparkContext.statusTracker()
+    try:
+        spark.sparkContext.setJobGroup(scratch, "listing")
+        got = scan_subjects(spark, f"{scratch}/sets", SCHEMA)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism
+    assert got.distinct().count() == 100
