@@ -32,9 +32,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cohortkit.functions.missing import nan_to_null
 from cohortkit.operators.dedup import latest_readings, subject_key
-from cohortkit.operators.merge import compact_readings, current_readings, merge_readings, path_exists
+from cohortkit.operators.merge import compact_readings, current_readings, is_by_subject, merge_readings, of_subjects, path_exists, write_shares
 from cohortkit.operators.series import falls_below, last_value_before
-from cohortkit.session import run_folder
+from cohortkit.session import run_folder, shared_listing
 from cohortkit.sources.schemas import READING_SCHEMA
 from cohortkit.sources.tables import read_readings, table_path
 
@@ -290,8 +290,8 @@ def readings_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- low-battery alerts
 
 SEGMENT_SECONDS = 86400
-SEGMENT_LOG = "_seg LONG, last_battery DOUBLE, batch LONG, uuid STRING"
-ALERT_LOG = "_seg LONG, eventid LONG, battery_level DOUBLE, location_missing BOOLEAN, batch LONG, uuid STRING"
+SEGMENT_LOG = "uuid STRING, _seg LONG, last_battery DOUBLE, batch LONG"
+ALERT_LOG = "uuid STRING, _seg LONG, eventid LONG, battery_level DOUBLE, location_missing BOOLEAN, batch LONG"
 
 
 def _segment(col: str = "eventid"):
@@ -303,11 +303,18 @@ def _latest_version(log: DataFrame) -> DataFrame:
     return log.groupBy("uuid", "_seg").agg(F.max("batch").alias("batch"))
 
 
-def _segment_index(spark: SparkSession, path: str, subjects: DataFrame) -> DataFrame:
-    """Current per-(subject, day) summaries of the given subjects."""
+def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "uuid STRING, _seg LONG, last_battery DOUBLE")
-    log = spark.read.schema(SEGMENT_LOG).parquet(path).join(subjects, "uuid", "left_semi")
+        return None
+    with shared_listing(spark):
+        return spark.read.schema(schema).parquet(path)
+
+
+def _segment_index(log: DataFrame | None, subjects: DataFrame) -> DataFrame:
+    """Current per-(subject, day) summaries of the given subjects."""
+    if log is None:
+        return subjects.sparkSession.createDataFrame([], "uuid STRING, _seg LONG, last_battery DOUBLE")
+    log = of_subjects(log, subjects)
     return log.join(_latest_version(log), ["uuid", "_seg", "batch"], "left_semi").select(
         "uuid", "_seg", "last_battery"
     )
@@ -322,7 +329,8 @@ def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_p
     merge_readings(batch, readings_path)
     touched = batch.select(subject_key().alias("uuid"), _segment().alias("_seg")).distinct()
     subjects = touched.select("uuid").distinct()
-    index = _segment_index(spark, segments_path, subjects)
+    log = _read_log(spark, segments_path, SEGMENT_LOG)
+    index = _segment_index(log, subjects)
     known = index.where("last_battery IS NOT NULL").select("uuid", "_seg", F.col("_seg").alias("_level"))
     known = known.unionByName(touched, allowMissingColumns=True).groupBy("uuid", "_seg").agg(F.max("_level").alias("_level"))
     later = Window.partitionBy("uuid").orderBy("_seg").rowsBetween(1, Window.unboundedFollowing)
@@ -351,14 +359,9 @@ def _alert_batch(batch: DataFrame, batch_id: int, readings_path: str, segments_p
         "uuid", "_seg", "eventid", "battery_level", F.col("latitude").isNull().alias("location_missing")
     )
     # Each batch writes its own folders, so a replayed batch overwrites its output.
-    (
-        recomputed.withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").partitionBy("uuid").parquet(f"{segments_path}/batch={batch_id}")
-    )
-    (
-        alerts.withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite").partitionBy("uuid").parquet(f"{alerts_path}/batch={batch_id}")
-    )
+    number, by_subject = F.lit(batch_id).cast("long"), is_by_subject(log)
+    write_shares(recomputed.withColumn("batch", number), f"{segments_path}/batch={batch_id}", "_seg", "overwrite", by_subject)
+    write_shares(alerts.withColumn("batch", number), f"{alerts_path}/batch={batch_id}", "eventid", "overwrite", by_subject)
     rows.unpersist()
     affected.unpersist()
     batch.unpersist()
@@ -375,7 +378,7 @@ def low_battery_alert_stream_job(
 ):
     """Keep low-battery alerts current as readings arrive.
 
-    ``state_path`` holds two versioned tables partitioned by subject: a
+    ``state_path`` holds two versioned tables partitioned by shares of the subjects: a
     per-(subject, day) index of the last battery level, and the alerts of each
     recomputed day. Work per micro-batch is bounded by the days it touches.
     """
@@ -391,10 +394,10 @@ def read_alerts(spark: SparkSession, state_path: str) -> DataFrame:
     """Current alerts: for each day segment, the alerts of its latest recomputation."""
     segments, alerts = f"{state_path}/segments", f"{state_path}/alerts"
     empty = spark.createDataFrame([], "uuid STRING, eventid LONG, battery_level DOUBLE, location_missing BOOLEAN")
-    if not path_exists(spark, segments) or not path_exists(spark, alerts):
+    index, log = _read_log(spark, segments, SEGMENT_LOG), _read_log(spark, alerts, ALERT_LOG)
+    if index is None or log is None:
         return empty
-    latest = _latest_version(spark.read.schema(SEGMENT_LOG).parquet(segments))
-    log = spark.read.schema(ALERT_LOG).parquet(alerts)
+    latest = _latest_version(index)
     return log.join(latest, ["uuid", "_seg", "batch"], "left_semi").select(
         "uuid", "eventid", "battery_level", "location_missing"
     )
@@ -409,19 +412,15 @@ def compact_alert_state(spark: SparkSession, state_path: str, new_state_path: st
     for the caller to retire.
     """
     segments, alerts = f"{state_path}/segments", f"{state_path}/alerts"
-    if not path_exists(spark, segments):
+    seg_log, log = _read_log(spark, segments, SEGMENT_LOG), _read_log(spark, alerts, ALERT_LOG)
+    if seg_log is None:
         return
-    seg_log = spark.read.schema(SEGMENT_LOG).parquet(segments)
-    current = seg_log.join(_latest_version(seg_log), ["uuid", "_seg", "batch"], "left_semi")
-    current.withColumn("batch", F.lit(-1).cast("long")).write.mode("overwrite").partitionBy("uuid").parquet(
-        f"{new_state_path}/segments/batch=-1"
-    )
-    if path_exists(spark, alerts):
-        log = spark.read.schema(ALERT_LOG).parquet(alerts)
-        live = log.join(_latest_version(seg_log), ["uuid", "_seg", "batch"], "left_semi")
-        live.withColumn("batch", F.lit(-1).cast("long")).write.mode("overwrite").partitionBy("uuid").parquet(
-            f"{new_state_path}/alerts/batch=-1"
-        )
+    base, keys = F.lit(-1).cast("long"), ["uuid", "_seg", "batch"]
+    current = seg_log.join(_latest_version(seg_log), keys, "left_semi")
+    write_shares(current.withColumn("batch", base), f"{new_state_path}/segments/batch=-1", "_seg", "overwrite")
+    if log is not None:
+        live = log.join(_latest_version(seg_log), keys, "left_semi")
+        write_shares(live.withColumn("batch", base), f"{new_state_path}/alerts/batch=-1", "eventid", "overwrite")
 
 
 def low_battery_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:

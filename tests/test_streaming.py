@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortkit.operators.dedup import latest_readings
-from cohortkit.operators.merge import current_readings, merge_readings
+from cohortkit.operators.merge import SHARES, current_readings, merge_readings
+from cohortkit.plans.readings import ingest_readings
 from cohortkit.sources.tables import read_interviews, read_readings
 from cohortkit.streaming import incremental, stream_jobs
 from tests.tables import ts, write_tables
@@ -171,3 +172,46 @@ def test_late_records_of_a_loaded_month_arrive(spark, tmp_path):
         source = spark.createDataFrame(rows[:n], "interview_id long, received_at timestamp")
         incremental.load_new_batches(source, target, manifest)
     assert sorted(r["interview_id"] for r in spark.read.parquet(target).collect()) == [1, 2]
+
+
+def _subjects(spark, scratch, n, name="delivery", **columns):
+    rows = [dict(uuid=f"s{k}", eventid=k, latitude=1.0, battery_level=0.1, ingested_at=ts(k)) | columns for k in range(n)]
+    return write_tables(os.path.join(scratch, name), sensor_readings=rows)
+
+
+def _folders(path):
+    return {d for _, folders, _ in os.walk(path) for d in folders if not d.startswith("batch=")}
+
+
+def test_folders_do_not_grow_with_subjects(spark, scratch):
+    folder = _subjects(spark, scratch, 300)
+    state = f"{scratch}/state"
+    stream_jobs.low_battery_alert_stream_job(spark, f"{folder}/sensor_readings.parquet", f"{scratch}/readings", state, f"{scratch}/ck")
+    assert stream_jobs.read_alerts(spark, state).select("uuid").distinct().count() == 300
+    for path in (f"{scratch}/readings", f"{state}/segments", f"{state}/alerts"):
+        assert 1 < len(_folders(path)) <= SHARES
+
+
+def test_merge_into_table_with_a_folder_per_subject(spark, scratch):
+    first, second = _subjects(spark, scratch, 3), _subjects(spark, scratch, 5, "later", latitude=2.0, ingested_at=ts(100))
+    target = f"{scratch}/readings"
+    ingest_readings(spark, first, target)
+    for _ in range(2):
+        merge_readings(read_readings(spark, second), target)
+    assert _key_rows(current_readings(spark, target).select("uuid", "latitude")) == [(f"S{k}", 2.0) for k in range(5)]
+    assert _folders(target) == {f"uuid=S{k}" for k in range(5)}
+    assert spark.read.parquet(target).count() == 8
+
+
+def test_alerts_go_on_from_state_with_a_folder_per_subject(spark, scratch, monkeypatch):
+    source, state = _subjects(spark, scratch, 4), f"{scratch}/state"
+    with monkeypatch.context() as earlier:
+        earlier.setattr(stream_jobs, "is_by_subject", lambda log: True)
+        stream_jobs.low_battery_alert_stream_job(spark, source, f"{scratch}/readings", state, f"{scratch}/ck")
+    assert stream_jobs.read_alerts(spark, state).count() == 4
+    # Corrections arrive: no battery was low.
+    later = _subjects(spark, scratch, 6, "later", battery_level=0.5, ingested_at=ts(100))
+    pq.write_table(pq.read_table(f"{later}/sensor_readings.parquet"), f"{source}/later.parquet")
+    stream_jobs.low_battery_alert_stream_job(spark, source, f"{scratch}/readings", state, f"{scratch}/ck")
+    assert _folders(f"{state}/segments") == {f"uuid=S{k}" for k in range(6)}
+    assert stream_jobs.read_alerts(spark, state).count() == 0
