@@ -1,10 +1,8 @@
 """Link texts whose word shingles have a high Jaccard similarity, exactly.
 
 If two sets are similar enough, they share a token within their first few,
-whatever order the tokens are put in. So candidates must share such a prefix token
-in every one of several global orders; only what passes all of them is verified.
-All orders put shingles last that are common in the corpus, and break ties by
-different hashes.
+whatever order the tokens are put in. So candidates must share such a prefix token.
+The order puts shingles last that are common in the corpus, and breaks ties by a hash.
 
 What is asked for are the groups that links form, not the links. Texts with equal
 sets are one node. The texts that share a prefix token are first compared with one
@@ -12,6 +10,9 @@ of them, which ties most groups of near copies together; then all pairs are
 compared that share a token and are still in different groups. No link between
 groups is lost, and no group is ever expanded into all of its pairs.
 
+Most texts have no link at all, as too many of their shingles are in no other text.
+They are told first, so only the rest is compared.
+
 Only pairs that may still be links after a look at their sketches have their texts
 compared. Every shingle falls on a bit of its set's sketch, which tells whether an odd number
 of them did. Every bit in which two sketches differ stands for at
@@ -31,13 +32,13 @@ from cohortkit.llm.components import connected_components
 from cohortkit.llm.words import Words, batch_words, mix, short_batches, window_hashes
 from cohortkit.session import ensure_checkpoint_dir
 
-#: Orders besides the first, in which candidates must share a prefix token too.
-FURTHER_ORDERS = 2
 #: Rounds of comparing the texts that share a token with one of them, before the remaining pairs. Each round
 #: spreads the tokens over four times as many such centres as the last.
 STAR_ROUNDS = 3
 #: Sets that share a token with more others than this are first looked at for shingles of their own.
 CROWD = 64
+#: Percentage of all shingles that are looked for in other texts, for each percent that linked texts may differ by.
+COUNTED = 160
 #: Shingles are counted in this many buckets.
 BUCKETS = 1 << 20
 #: Up to so many ids (16 MB) are sent to all tasks to pick texts; more are joined by a shuffle.
@@ -99,11 +100,41 @@ def _count_common(docs: DataFrame, width: int) -> np.ndarray:
     return common
 
 
+def _linkable(docs: DataFrame, sized: DataFrame, width: int, percent: int) -> DataFrame:
+    """The rows of docs whose own shingles, which no other row has, are few enough to leave room for a link.
+
+    Links need common shingles, so a text with too many of its own has none. To
+    find enough of them in most texts, a share of all shingles will do, the same in
+    every text. sized has the doc_id and n_shingles of every row.
+    """
+    counted = np.uint64(min(64, -(-COUNTED * 64 * (100 - percent) // 10000)))
+
+    def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for words in batch_words(batch.column(1), lower=True):
+                row, token = _shingles(words, width)
+                chosen = (token & np.uint64(63)) < counted
+                row, token = row[chosen], (token[chosen] >> np.uint64(24)).astype(np.int64)
+                # Two holders tell as much as many, so no task gets all those of a common shingle.
+                order = np.argsort(token, kind="stable")
+                needed = np.ones(len(row), bool)
+                needed[order[2:]] = token[order[2:]] != token[order[:-2]]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[row[needed] + words.first_row]), pa.array(token[needed])], ["node", "token"])
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id IS NOT NULL")
+    holders = texts.mapInArrow(tokens, "node bigint, token bigint").repartition("token").groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = holders.where("n = 1").groupBy(F.col("node").alias("doc_id")).agg(F.count("*").alias("own"))
+    sizes = sized.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("n_shingles").alias("size"), F.count("*").alias("n"))
+    left = sizes.join(own, "doc_id", "left").where((F.col("n") > 1) | F.col("own").isNull() | (100 * F.col("own") <= (100 - percent) * F.col("size")))
+    return _texts(docs, left.select(F.col("doc_id").alias("node")).checkpoint()).checkpoint()
+
+
 _SET = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"
 
 
 def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | None = None) -> DataFrame:
-    """Size and 128-bit fingerprint of each text's set; with common, also its sketch and its prefix in every order."""
+    """Size and 128-bit fingerprint of each text's set; with common, also its sketch and its prefix."""
     shared = docs.sparkSession.sparkContext.broadcast(common) if common is not None else None
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,16 +153,14 @@ def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | No
                     length = np.where(n > 0, n + (-percent * n // 100) + 1, 0)
                     offsets = pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32())
                     weight = shared.value[(token >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(58)
-                    for k in range(1 + FURTHER_ORDERS):
-                        order = np.lexsort((weight | (mix(token, 31 + k) >> np.uint64(6)), row))
-                        chosen = token[order][np.arange(len(row)) - first[row] < length[row]]
-                        values = pa.array(chosen.view(np.int64)) if k == 0 else pa.array((chosen & np.uint64(0x7FFF)).astype(np.int16))
-                        columns.append(pa.ListArray.from_arrays(offsets, values))
+                    order = np.lexsort((weight | (mix(token, 31) >> np.uint64(6)), row))
+                    chosen = token[order][np.arange(len(row)) - first[row] < length[row]]
+                    columns.append(pa.ListArray.from_arrays(offsets, pa.array(chosen.view(np.int64))))
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = _SET
     if common is not None:
-        schema += ", sketch binary, prefix array<bigint>" + "".join(f", other{k} array<smallint>" for k in range(FURTHER_ORDERS))
+        schema += ", sketch binary, prefix array<bigint>"
     names = [c.split()[0] for c in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sets, schema)
 
@@ -171,14 +200,6 @@ def _own_shingles(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return nodes.join(own, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own"))
 
 
-def _with_sides(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
-    """pairs (a, b) with these columns of both nodes, as column_a and column_b."""
-    ends = _only(nodes.select("node", *columns), "node", _ends(pairs))
-    for side in "ab":
-        pairs = pairs.join(ends.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-    return pairs
-
-
 def _maybe_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those pairs (a, b) whose sizes and sketches do not rule out a link."""
 
@@ -188,7 +209,9 @@ def _maybe_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFram
             apart = np.array([_least_difference(a, b) for a, b in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)], np.int64)
             yield batch.select([0, 1]).filter(pa.array((100 + percent) * apart <= (100 - percent) * size))
 
-    sized = _with_sides(pairs, nodes, "n_shingles", "sketch").where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n_shingles_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    sized = pairs.where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
     return sized.select("a", "b", F.col("n_shingles_a") + F.col("n_shingles_b"), "sketch_a", "sketch_b").mapInArrow(near, "a bigint, b bigint")
 
 
@@ -230,9 +253,10 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
 
 def _similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    sized = _sets(docs, width, percent, _count_common(docs, width)).where("n_shingles > 0 AND doc_id IS NOT NULL")
-    columns = ["sketch", "prefix", *(f"other{k}" for k in range(FURTHER_ORDERS))]
-    nodes = sized.groupBy("set_a", "set_b", "n_shingles").agg(F.min(F.struct(F.col("doc_id").alias("node"), *columns)).alias("of"))
+    found = _sets(docs, width).checkpoint()
+    docs = _linkable(docs, found, width, percent)
+    sized = _sets(docs, width, percent, _count_common(docs, width))
+    nodes = sized.groupBy("set_a", "set_b", "n_shingles").agg(F.min(F.struct(F.col("doc_id").alias("node"), "sketch", "prefix")).alias("of"))
     nodes = nodes.select("of.*", "n_shingles", "set_a", "set_b").checkpoint()
 
     # Of several tokens in the prefixes of the very same nodes, one will do.
@@ -242,7 +266,6 @@ def _similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     chosen = holders.where("n > 1").groupBy("n", "who", "least").agg(F.min("token").alias("token")).select("token")
     tokens = tokens.join(chosen, "token").checkpoint()
 
-    further = [f"other{k}" for k in range(FURTHER_ORDERS)]
     links = tested = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     for step in range(STAR_ROUNDS + 1):
         if step:
@@ -267,16 +290,12 @@ def _similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
             pairs = left.join(right, "token").where("node_a < node_b AND component_a != component_b").where(~crowded | possible)
             pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
-        passed = _with_sides(_maybe_similar(pairs, nodes, percent).checkpoint(), nodes, *further)
-        for c in further:
-            passed = passed.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
-        passed = passed.select("a", "b").checkpoint()
-        links = links.union(_verified(passed, docs, width, percent)).checkpoint()
+        links = links.union(_verified(_maybe_similar(pairs, nodes, percent).checkpoint(), docs, width, percent)).checkpoint()
         tested = tested.union(pairs)
 
     groups = nodes.select("node", "set_a", "set_b", "n_shingles").join(connected_components(links), "node", "left")
     groups = groups.select("set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component"))
-    found = _sets(docs, width).join(groups, ["set_a", "set_b", "n_shingles"], "left")
+    found = found.join(groups, ["set_a", "set_b", "n_shingles"], "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"))
 

@@ -42,6 +42,19 @@ def test_equals_brute_force(spark, monkeypatch):
         assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == expected
 
 
+def test_texts_with_a_common_notice_are_not_compared(spark, monkeypatch):
+    notice = " ".join(f"n{k}" for k in range(60))  # made up, as are the texts around it
+    texts = [f"{notice} " + " ".join(f"t{i}w{k}" for k in range(600)) for i in range(24)]
+    texts.append(texts[3] + " end")
+    crowds, own_shingles = [], jaccard_join._own_shingles
+    monkeypatch.setattr(jaccard_join, "CROWD", 2)
+    monkeypatch.setattr(jaccard_join, "_own_shingles", lambda nodes, *rest: crowds.append(nodes.count()) or own_shingles(nodes, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    got = {r["doc_id"]: r["component_id"] for r in similar_groups(docs, 4, 85).collect()}
+    assert got == {i: 3 if i == 24 else i for i in range(25)}
+    assert crowds == [0]
+
+
 def test_keeps_one_and_rows_without_id(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(3, text), (2, text + " end"), (None, text), (5, None), (6, None)], "doc_id long, text string")
