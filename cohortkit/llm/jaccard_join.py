@@ -33,12 +33,12 @@ from cohortkit.llm.words import Words, batch_words, mix, short_batches, window_h
 from cohortkit.session import ensure_checkpoint_dir
 
 #: Rounds of comparing the texts that share a token with one of them, before the remaining pairs. Each round
-#: spreads the tokens over four times as many such centres as the last.
-STAR_ROUNDS = 3
+#: spreads the tokens over sixteen times as many such centres as the last.
+STAR_ROUNDS = 2
 #: Sets that share a token with more others than this are first looked at for shingles of their own.
 CROWD = 64
 #: Percentage of all shingles that are looked for in other texts, for each percent that linked texts may differ by.
-COUNTED = 160
+COUNTED = 240
 #: Shingles are counted in this many buckets.
 BUCKETS = 1 << 20
 #: Up to so many ids (16 MB) are sent to all tasks to pick texts; more are joined by a shuffle.
@@ -274,7 +274,7 @@ def _similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
         else:
             now = tokens.withColumn("component", F.col("node"))
         spread = now.groupBy("token").agg(
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step), F.col("token").bitwiseAND((1 << 2 * step) - 1))).alias("centre")
+            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step), F.col("token").bitwiseAND((1 << 4 * step) - 1))).alias("centre")
         )
         open_ = now.join(spread.where("low < high").select("token", "n", "centre"), "token")
         if step < STAR_ROUNDS:
