@@ -6,9 +6,10 @@ The order puts shingles last that are common in the corpus, and breaks ties by a
 
 What is asked for are the groups that links form, not the links. Texts with equal
 sets are one node. The texts that share a prefix token are first compared with one
-of them, which ties most groups of near copies together; then all pairs are
-compared that share a token and are still in different groups. No link between
-groups is lost, and no group is ever expanded into all of its pairs.
+of them, the most typical, which ties most groups of near copies together; then all
+pairs are compared that share a token, are still in different groups and have enough
+frequent or rare shingles in common. No link between groups is lost, and no group is
+ever expanded into all of its pairs.
 
 Most texts have no link at all, as too many of their shingles are in no other text.
 They are told first, so only the rest is compared.
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.components import connected_components
@@ -35,8 +36,10 @@ from cohortkit.session import ensure_checkpoint_dir
 #: Rounds of comparing the texts that share a token with one of them, before the remaining pairs. Each round
 #: spreads the tokens over sixteen times as many such centres as the last.
 STAR_ROUNDS = 2
-#: Sets that share a token with more others than this are first looked at for shingles of their own.
+#: Sets that share a token with more others than this are first looked at for shingles that few of them have.
 CROWD = 64
+#: Shingles that no more sets of a crowd have than this are rare; a rare one makes few pairs.
+RARE = 8
 #: Percentage of all shingles that are looked for in other texts, for each percent that linked texts may differ by.
 COUNTED = 240
 #: Shingles are counted in this many buckets.
@@ -62,6 +65,13 @@ def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return row[new], token[new]
 
 
+def _fingerprints(row: np.ndarray, token: np.ndarray, n: np.ndarray, seed: int) -> pa.Array:
+    """For each row, one number for the set of its n shingles."""
+    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(token, seed), dtype=np.uint64)])
+    ends = np.cumsum(n)
+    return pa.array((total[ends] - total[ends - n]).view(np.int64))
+
+
 def _sketches(row: np.ndarray, token: np.ndarray, n: np.ndarray) -> pa.Array:
     """For each row, one or two bits for each of its n shingles: whether an odd number of them falls on the bit."""
     bits = np.int64(1) << np.maximum(6, np.ceil(np.log2(np.maximum(n, 1)))).astype(np.int64)
@@ -130,6 +140,8 @@ def _linkable(docs: DataFrame, sized: DataFrame, width: int, percent: int) -> Da
     return _texts(docs, left.select(F.col("doc_id").alias("node")).checkpoint()).checkpoint()
 
 
+#: Of the two halves of a set's fingerprint.
+SEEDS = (21, 22)
 _SET = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint"
 
 
@@ -143,10 +155,7 @@ def _sets(docs: DataFrame, width: int, percent: int = 0, common: np.ndarray | No
                 row, token = _shingles(words, width)
                 n = np.bincount(row, minlength=len(words.bounds) - 1)
                 first = np.cumsum(n) - n
-                prints = []
-                for seed in (21, 22):
-                    total = np.concatenate([[np.uint64(0)], np.cumsum(mix(token, seed), dtype=np.uint64)])
-                    prints.append(pa.array((total[first + n] - total[first]).view(np.int64)))
+                prints = [_fingerprints(row, token, n, seed) for seed in SEEDS]
                 columns = [batch.column(0).slice(words.first_row, len(n)), pa.array(n, pa.int64()), *prints]
                 if shared:
                     columns.append(_sketches(row, token, n))
@@ -180,24 +189,46 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 
 def _own_shingles(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """How many shingles of each node (own) no other of nodes has.
-
-    Near copies that have drifted apart have many shingles of their own, which
-    bounds their similarity to any text without looking at pairs.
-    """
+    """The rare shingles of each set (set_a) among the texts of nodes: how many (own), and those that others have too (rare)."""
 
     def tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             for words in batch_words(batch.column(1), lower=True):
                 row, token = _shingles(words, width)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[row + words.first_row]), pa.array(token.view(np.int64))], ["node", "token"])
+                of = _fingerprints(row, token, np.bincount(row, minlength=len(words.bounds) - 1), SEEDS[0])
+                yield pa.RecordBatch.from_arrays([of.take(pa.array(row)), pa.array(token.view(np.int64))], ["set_a", "token"])
 
-    found = _texts(docs, nodes).mapInArrow(tokens, "node bigint, token bigint")
     # Few tokens repeat within a task, so rows are smaller as they are than as partial counts.
-    holders = found.repartition("token").groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    own = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
-    return nodes.join(own, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own"))
+    found = _texts(docs, nodes).mapInArrow(tokens, "set_a bigint, token bigint").repartition("token")
+    rare = found.groupBy("token").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    # Rows that repeat a text repeat its shingles.
+    return found.join(rare, "token").distinct().groupBy("set_a").agg(F.count("*").alias("own"), F.collect_list(F.when(F.col("n") > 1, F.col("token"))).alias("rare"))
+
+
+def _crowd_pairs(open_: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """All pairs (a, b) of different components in open_ that may be links, where many sets share each token.
+
+    Near copies of one text share most shingles, linked or not, and differ in rare
+    ones. Two sets have no more common shingles than either has frequent ones, plus
+    the rare ones that both have. So pairs are only made of sets with frequent
+    shingles enough for a link, and of sets that share a rare one.
+    """
+    members = open_.select("node", "component").distinct().checkpoint()
+    sets = members.join(nodes.select("node", "set_a", F.col("n_shingles").alias("size")), "node")
+    sets = sets.join(_own_shingles(members.select("node"), docs, width), "set_a", "left")
+    sets = sets.select("node", "component", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("frequent"), "rare").checkpoint()
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        left, right = (rows.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "frequent"))) for side in "ab")
+        return left.join(right, "token").where("node_a < node_b AND component_a != component_b")
+
+    def possible(shared: Column) -> Column:
+        return (100 + percent) * (F.least("frequent_a", "frequent_b") + shared) >= percent * (F.col("size_a") + F.col("size_b"))
+
+    enough = sets.where(100 * F.col("frequent") >= percent * F.col("size")).drop("component", "rare")
+    by_frequent = pairs(open_.select("token", "node", "component").join(enough, "node")).where(possible(F.lit(0)))
+    by_rare = pairs(sets.withColumn("token", F.explode("rare"))).groupBy("node_a", "node_b", "size_a", "size_b", "frequent_a", "frequent_b").count().where(possible(F.col("count")))
+    return by_frequent.select("node_a", "node_b").union(by_rare.select("node_a", "node_b")).toDF("a", "b")
 
 
 def _maybe_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -263,32 +294,33 @@ def _similar_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     # One shuffle serves the counts and the join back.
     tokens = nodes.select("node", F.explode("prefix").alias("token")).repartition("token")
     holders = tokens.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("who"), F.min("node").alias("least"))
-    chosen = holders.where("n > 1").groupBy("n", "who", "least").agg(F.min("token").alias("token")).select("token")
+    chosen = holders.where("n > 1").groupBy("n", "who", "least").agg(F.min("token").alias("token")).select("token", "n")
     tokens = tokens.join(chosen, "token").checkpoint()
+    # The fewer shingles of its own a near copy has, the more common ones are in its prefix.
+    typical = tokens.groupBy("node").agg(F.sum(F.log2("n")).alias("typical"))
+    tokens = tokens.drop("n").join(typical, "node").checkpoint()
 
     links = tested = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     for step in range(STAR_ROUNDS + 1):
         if step:
             groups = connected_components(links).checkpoint()
             now = tokens.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("component"))
+            order = F.xxhash64("node", F.lit(step), F.col("token").bitwiseAND((1 << 4 * step) - 1))
         else:
             now = tokens.withColumn("component", F.col("node"))
+            order = F.struct(-F.col("typical"), "node")
         spread = now.groupBy("token").agg(
-            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(step), F.col("token").bitwiseAND((1 << 4 * step) - 1))).alias("centre")
+            F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min_by(F.struct("node", "component"), order).alias("centre")
         )
         open_ = now.join(spread.where("low < high").select("token", "n", "centre"), "token")
         if step < STAR_ROUNDS:
             pairs = open_.where("component != centre.component").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
         else:
-            crowded = F.col("n") > CROWD
-            own = _own_shingles(open_.where(crowded).select("node").distinct().checkpoint(), docs, width).join(nodes.select("node", "n_shingles"), "node")
-            own = own.select("node", F.col("n_shingles").alias("size"), (F.col("n_shingles") - F.col("own")).alias("shareable")).checkpoint()
-            open_ = open_.join(own, "node", "left").where(~crowded | (100 * F.col("shareable") >= percent * F.col("size")))
-            left = open_.select("token", "n", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "size", "shareable")))
-            right = open_.select("token", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", "shareable")))
-            possible = (100 + percent) * F.least("shareable_a", "shareable_b") >= percent * (F.col("size_a") + F.col("size_b"))
-            pairs = left.join(right, "token").where("node_a < node_b AND component_a != component_b").where(~crowded | possible)
-            pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+            open_ = open_.select("token", "node", "component", "n").checkpoint()
+            few = open_.where(F.col("n") <= CROWD)
+            others = few.select("token", F.col("node").alias("b"), F.col("component").alias("component_b"))
+            pairs = few.withColumnRenamed("node", "a").join(others, "token").where("a < b AND component != component_b").select("a", "b")
+            pairs = pairs.union(_crowd_pairs(open_.where(F.col("n") > CROWD), nodes, docs, width, percent))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
         links = links.union(_verified(_maybe_similar(pairs, nodes, percent).checkpoint(), docs, width, percent)).checkpoint()
         tested = tested.union(pairs)

@@ -36,6 +36,7 @@ def test_equals_brute_force(spark, monkeypatch):
     docs = spark.createDataFrame([*rows, rows[30]], "n_shingles long, doc_id long, text string").repartition(3)
     for width, percent, crowd in ((4, 85, 32), (5, 80, 2)):
         monkeypatch.setattr(jaccard_join, "CROWD", crowd)
+        monkeypatch.setattr(jaccard_join, "RARE", crowd // 2 + 1)
         expected = brute_force(rows, width, percent)
         got = similar_groups(docs, width, percent).collect()
         assert len(got) == len(rows) + 1
@@ -55,6 +56,23 @@ def test_texts_with_a_common_notice_are_not_compared(spark, monkeypatch):
     assert crowds == [0]
 
 
+def test_near_copies_below_the_threshold_make_few_pairs(spark, monkeypatch):
+    # Made-up texts: copies of one text with changes in 1 to 4 places, some of which several copies share.
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(100)]
+    rows = []
+    for i in range(240):
+        words = list(base)
+        for at in rng.sample(range(4, 96), 1 + i % 4):
+            words[at] = f"new{rng.randrange(6)}"
+        rows.append((i, i, " ".join(words)))
+    compared, maybe_similar = [], jaccard_join._maybe_similar
+    monkeypatch.setattr(jaccard_join, "_maybe_similar", lambda pairs, *rest: compared.append(pairs.count()) or maybe_similar(pairs, *rest))
+    got = similar_groups(spark.createDataFrame(rows, "n long, doc_id long, text string").repartition(4), 4, 85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows, 4, 85)
+    assert sum(compared) < 20 * len(rows)
+
+
 def test_keeps_one_and_rows_without_id(spark):
     text = " ".join(map(str, range(30)))
     docs = spark.createDataFrame([(3, text), (2, text + " end"), (None, text), (5, None), (6, None)], "doc_id long, text string")
