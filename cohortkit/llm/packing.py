@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words whose ids a Python worker remembers; further ones start a new memory.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words whose ids a Python worker remembers (about 60 MB, kept between jobs); further ones start a new memory.
+REMEMBERED_WORDS = 400_000
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, bucket int"

@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 import zlib
@@ -7,7 +8,7 @@ import pytest
 
 from cohortkit.llm.language_id import fit_languages, predict_languages
 from cohortkit.llm.license_scan import TEMPLATES, scan_licenses
-from cohortkit.llm.packing import pack, piece_lengths
+from cohortkit.llm.packing import WordEncoder, pack, piece_lengths
 from cohortkit.llm.queries import tokenizer_json
 from cohortkit.llm.toxicity import ToxicityModel, score_toxicity
 
@@ -54,6 +55,15 @@ def test_packing_is_a_round_trip(spark):
     assert piece_lengths(4096 + 5, 4096) == [4096, 4, 1]
 
 
+def test_packing_remembers_a_bounded_number_of_words():
+    encoder, most = WordEncoder(tokenizer_json()), 0
+    words = map("".join, itertools.product("abcdefghijklmnopqrstuvwxyz", repeat=4))
+    while text := " ".join(itertools.islice(words, 40_000)):
+        encoder.encode([text])
+        most = max(most, len(encoder._ids))
+    assert most <= 440_000
+
+
 def test_languages(spark):
     english, german = "the weather is nice and the sun shines", "das wetter ist schön und die sonne scheint"
     known = spark.createDataFrame([(english, "en"), (german, "de"), (None, "fr"), ("x", None)], "text string, lang string")
